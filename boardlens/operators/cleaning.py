@@ -115,14 +115,15 @@ def apply_overnight(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return valid
 
 
-def dedup_events(valid: DataFrame) -> DataFrame:
+def dedup_events(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct events: board and the 12 typed fields, landing file dropped.
 
     The lines are hash-partitioned on the cycle key first.  That partitioning
     satisfies the distinct and every later per-cycle window and aggregate, so
     the whole per-cycle plan needs this one exchange.
     """
-    return valid.select(*CLEAN_EVENT_COLUMNS).repartition(*CYCLE_KEY).dropDuplicates()
+    cols = [*extra_keys, *CLEAN_EVENT_COLUMNS]
+    return valid.select(*cols).repartition(*extra_keys, *CYCLE_KEY).dropDuplicates()
 
 
 def clean_events(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -76,7 +76,8 @@ def cycle_events(history: DataFrame, candidates: DataFrame) -> DataFrame:
     history is never multiplied.  Join strategy is left to the optimizer (the
     candidate list is broadcast when its measured size allows it).
     """
-    return history.join(candidates.select(*CYCLE_KEY), on=CYCLE_KEY, how="left_semi").dropDuplicates()
+    cols = history.columns
+    return history.join(candidates.select(*CYCLE_KEY), on=CYCLE_KEY, how="left_semi").select(*cols).dropDuplicates()
 
 
 def cycle_timeline(events: DataFrame) -> DataFrame:

@@ -45,14 +45,16 @@ def is_delayed(delay_text: Column | None = None) -> Column:
     return ~d.isin("", "0", " ")
 
 
-def event_flags(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def event_flags(events: DataFrame, settings: Settings = DEFAULT, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Per event: the cycle's counted delay ``D`` and cutoff ``C``, and the flags
     that mark where a platform run, a shown-platform run and a delay run start.
 
     ``run_no`` numbers the runs of non-empty platforms before the cutoff; it is
-    only meaningful on rows with ``in_run``.
+    only meaningful on rows with ``in_run``.  ``extra_keys`` are grouping
+    columns placed before the cycle key (for example the run period when
+    several periods are computed in one plan).
     """
-    w = Window.partitionBy(*CYCLE_KEY).orderBy(*ORDER_FIELDS)
+    w = Window.partitionBy(*extra_keys, *CYCLE_KEY).orderBy(*ORDER_FIELDS)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     delayed = is_delayed()
@@ -83,13 +85,14 @@ def event_flags(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return stage3.withColumn("run_no", F.sum(F.col("run_start").cast("int")).over(running).cast("int"))
 
 
-def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int | None = None) -> DataFrame:
+def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int | Column | None = None,
+                extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per cycle with every indicator, the verdict and the first
     ``MAX_CHANGES + 1`` platform runs (``run_platform_k``, ``run_visible_k``).
 
     ``events`` are distinct clean events (see ``dedup_events``).
     """
-    flags = event_flags(events, settings)
+    flags = event_flags(events, settings, extra_keys)
     ordk = order_key()
     p = F.col("platform")
     M = settings.margin_s
@@ -114,7 +117,9 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
         in_k = F.col("in_run") & (F.col("run_no") == k)
         aggs.append(F.max(F.when(in_k, p)).alias(f"run_platform_{k}"))
         aggs.append(F.max(F.when(in_k, (F.col("platform_attr") != "I").cast("int"))).alias(f"run_visible_{k}"))
-    g = flags.groupBy(*CYCLE_KEY).agg(*aggs)
+    if isinstance(process_s, Column):
+        aggs.append(F.max(process_s).alias("_process_s"))
+    g = flags.groupBy(*extra_keys, *CYCLE_KEY).agg(*aggs)
 
     status = (F.when(F.col("_has_ind") == 1, F.lit("IND"))
               .when(F.col("_has_sup") == 1, F.lit("SUP")))
@@ -142,7 +147,14 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
         label = F.concat(frm, F.lit("-"), to, F.when(vis > 0, F.lit("-Affiche")).otherwise(F.lit("-Non_Affiche")))
         changes.append(F.when(to.isNotNull(), label).alias(f"change_{n}"))
 
+    if isinstance(process_s, Column):
+        process = F.col("_process_s").cast("bigint")
+    elif process_s is not None:
+        process = F.lit(process_s).cast("bigint")
+    else:
+        process = F.lit(None).cast("bigint")
     return g.select(
+        *extra_keys,
         *CYCLE_KEY,
         cycle_id().alias("cycle_id"),
         F.col("_first.endpoint").alias("endpoint"),
@@ -163,7 +175,7 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
         F.when(not_sup, F.col("_last_platform_t")).alias("last_shown_s"),
         is_valid.alias("is_valid"),
         reason.alias("reason"),
-        (F.lit(process_s).cast("bigint") if process_s is not None else F.lit(None).cast("bigint")).alias("process_s"),
+        process.alias("process_s"),
         "n_runs",
         "n_events",
         *[F.col(f"run_platform_{k}") for k in range(1, MAX_CHANGES + 2)],
