@@ -41,7 +41,8 @@ def field_rules() -> list[tuple[str, Column]]:
     ]
 
 
-RULE_NAMES = [name for name, _ in field_rules()]
+# Rule names in reporting order.
+RULE_NAMES = ["updated_s", "scheduled_s", "station", "slot", "train_type", "platform_attr", "status", "delay_text"]
 
 
 def _passes_all() -> Column:

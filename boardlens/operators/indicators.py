@@ -35,10 +35,6 @@ REASON_NO_PLATFORM = "VoieManquante"
 REASON_AFTER_DEPARTURE = "EventApresDepart"
 REASON_NO_FIRST_DISPLAY = "pasPremierAffichage"
 
-t = F.col("updated_s")
-H = F.col("scheduled_s")
-
-
 def is_delayed(delay_text: Column | None = None) -> Column:
     """A delay counts as shown when its text is not "", "0" or one space."""
     d = F.col("delay_text") if delay_text is None else delay_text
@@ -54,6 +50,7 @@ def event_flags(events: DataFrame, settings: Settings = DEFAULT, extra_keys: tup
     columns placed before the cycle key (for example the run period when
     several periods are computed in one plan).
     """
+    t, H = F.col("updated_s"), F.col("scheduled_s")
     w = Window.partitionBy(*extra_keys, *CYCLE_KEY).orderBy(*ORDER_FIELDS)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -93,6 +90,7 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
     ``events`` are distinct clean events (see ``dedup_events``).
     """
     flags = event_flags(events, settings, extra_keys)
+    t, H = F.col("updated_s"), F.col("scheduled_s")
     ordk = order_key()
     p = F.col("platform")
     M = settings.margin_s
