@@ -336,3 +336,144 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "du", "tf", "analytics", "cleaning", "cycles", "indicators",
     "landing_ops", "report", "stations", "CYCLE_KEY", "DEFAULT", "Settings", "read_board_lines",
     "read_station_rows", "read_table", "annotations")]
+
+
+# ---- sinks: write, then read back what was written ----------------------------
+
+def _out(spark: SparkSession, name: str, out_path: str | None) -> str:
+    from boardlens.plans.workspace import fresh_path
+
+    return out_path or fresh_path(spark, name)
+
+
+def _typed_events_schema():
+    from pyspark.sql import types as T
+
+    from boardlens.schemas import CLEAN_EVENT_COLUMNS
+
+    return T.StructType([
+        T.StructField(c, T.LongType() if c in ("updated_s", "scheduled_s") else T.StringType(), True)
+        for c in CLEAN_EVENT_COLUMNS if c != "board"
+    ] + [T.StructField("board", T.StringType(), True)])
+
+
+def sink_clean_events(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Clean distinct events as headerless ',' CSV partitioned by board, read back."""
+    from boardlens.schemas import CLEAN_EVENT_COLUMNS
+    from boardlens.sinks.files import read_csv, write_csv
+
+    path = _out(spark, "clean-events", out_path)
+    events = cleaning.dedup_events(cleaning.validate_fields(_lines(spark, root)))
+    write_csv(events.select(*[c for c in CLEAN_EVENT_COLUMNS if c != "board"], "board"), path,
+              "overwrite", ["board"])
+    return read_csv(spark, path, _typed_events_schema()).select(*CLEAN_EVENT_COLUMNS)
+
+
+def _reject_schema(extra: list[tuple[str, str]]):
+    from pyspark.sql import types as T
+
+    kinds = {"string": T.StringType(), "bigint": T.LongType()}
+    return T.StructType([T.StructField(n, kinds[k], True) for n, k in extra])
+
+
+FIELD_REJECT_LAYOUT = [("landing_file", "string")] + [(c, "string") for c in [
+    "station", "updated_s", "slot", "endpoint", "train_no", "train_type", "pictogram", "platform_attr",
+    "platform", "scheduled_s", "status", "delay_text"]] + [("reason", "string"), ("board", "string")]
+
+CYCLE_REJECT_LAYOUT = [("id", "string"), ("station", "string"), ("endpoint", "string"), ("train_no", "string"),
+                       ("train_type", "string"), ("scheduled_s", "bigint"), ("train_status", "string"),
+                       ("reason", "string"), ("process_s", "bigint"), ("board", "string")]
+
+
+def _save_and_read(spark: SparkSession, df: DataFrame, layout, path: str, fmt: str, table: str) -> DataFrame:
+    from boardlens.sinks.files import read_csv, save_table, write_csv
+
+    names = [n for n, _ in layout]
+    df = df.select(*names)
+    if fmt == "table":
+        save_table(df, table, path, ["board"], mode="overwrite")
+        return spark.table(table)
+    write_csv(df, path, "overwrite", ["board"])
+    return read_csv(spark, path, _reject_schema(layout))
+
+
+def sink_field_rejects(spark: SparkSession, root: str, fmt: str = "csv", out_path: str | None = None,
+                       table: str = "field_rejects") -> DataFrame:
+    """Field rejects with their failed rules joined by '|', partitioned by
+    board as CSV files (``fmt='csv'``) or a catalog table (``fmt='table'``)."""
+    rej = cleaning.field_rejects(_lines(spark, root)).withColumn("reason", F.array_join("failed", "|"))
+    back = _save_and_read(spark, rej, FIELD_REJECT_LAYOUT, _out(spark, "field-rejects", out_path), fmt, table)
+    from boardlens.schemas import EVENT_FIELDS
+
+    return back.select("landing_file", "board", *EVENT_FIELDS, "reason")
+
+
+def sink_cycle_rejects(spark: SparkSession, root: str, fmt: str = "csv", out_path: str | None = None,
+                       table: str = "cycle_rejects", process_s: int = DEFAULT_PROCESS_S) -> DataFrame:
+    """Rejected cycles in the reject layout, partitioned by board, read back."""
+    rej = indicators.cycle_rejects(_facts(spark, root, process_s=process_s))
+    back = _save_and_read(spark, rej, CYCLE_REJECT_LAYOUT, _out(spark, "cycle-rejects", out_path), fmt, table)
+    return back.select("id", "board", "station", "endpoint", "train_no", "train_type", "scheduled_s",
+                       "train_status", "reason", "process_s")
+
+
+def sink_search_bulk(spark: SparkSession, root: str, index: str = "quality/boards",
+                     out_path: str | None = None) -> DataFrame:
+    """The report as bulk-index files (action line, then the row as JSON), read
+    back as (index, doc) per document."""
+    from boardlens.sinks.files import read_search_bulk, write_search_bulk
+
+    path = _out(spark, "search-bulk", out_path)
+    write_search_bulk(quality_report(spark, root), path, index, mode="overwrite")
+    return read_search_bulk(spark, path)
+
+
+def sink_report_csv(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The report as headerless ',' CSV, read back with the report schema."""
+    from boardlens.sinks.files import read_report_csv, write_report_csv
+
+    path = _out(spark, "report-csv", out_path)
+    write_report_csv(quality_report(spark, root), path, "overwrite")
+    return read_report_csv(spark, path)
+
+
+def sink_report_dated(spark: SparkSession, root: str, run_date: str = "2024-03-29",
+                      out_path: str | None = None) -> DataFrame:
+    """The report under a ``run_date=`` folder of a dated root, read back."""
+    from boardlens.schemas import report_schema
+    from boardlens.sinks.files import read_csv, write_report_dated
+    from pyspark.sql import types as T
+
+    path = _out(spark, "report-dated", out_path)
+    write_report_dated(quality_report(spark, root), path, run_date)
+    schema = T.StructType(report_schema().fields + [T.StructField("run_date", T.StringType(), True)])
+    return read_csv(spark, path, schema)
+
+
+def sink_report_table(spark: SparkSession, root: str, table: str = "quality_report",
+                      out_path: str | None = None) -> DataFrame:
+    """The report appended to a catalog table partitioned by year and month."""
+    from boardlens.sinks.files import write_report_table
+
+    path = _out(spark, "report-table", out_path)
+    write_report_table(quality_report(spark, root), table, path, mode="overwrite")
+    return spark.table(table)
+
+
+def external_report_table(spark: SparkSession, root: str, table: str = "quality_report_files",
+                          out_path: str | None = None) -> DataFrame:
+    """Report CSV files exposed as an SQL table created from the report schema."""
+    from boardlens.sinks.files import external_report_table as create, write_report_csv
+
+    path = _out(spark, "report-external", out_path)
+    write_report_csv(quality_report(spark, root), path, "overwrite")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return create(spark, table, path)
+
+
+def run_audit_table(spark: SparkSession, records: DataFrame, out_path: str) -> DataFrame:
+    """Appends audit records and returns the whole audit table."""
+    from boardlens.plans.jobs import append_audit
+
+    append_audit(records, out_path)
+    return spark.read.parquet(out_path)

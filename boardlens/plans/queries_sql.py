@@ -503,3 +503,142 @@ SELECT landing_file, CAST(count(*) AS BIGINT) AS n_lines,
        max(s - updated_s) FILTER (WHERE updated_s < s) AS max_lag_s
 FROM f GROUP BY landing_file
 """.replace("{{", "{").replace("}}", "}"))
+
+SINK_CLEAN_EVENTS_SQL = DEDUP_EVENTS_SQL
+
+SINK_FIELD_REJECTS_SQL = (
+    "SELECT landing_file, board, station, updated_s, slot, endpoint, train_no, train_type, pictogram, "
+    "platform_attr, platform, scheduled_s, status, delay_text, array_to_string(failed, '|') AS reason FROM ("
+    + FIELD_REJECTS_SQL + ")"
+)
+
+SINK_CYCLE_REJECTS_SQL = CYCLE_REJECTS_SQL
+
+CYCLE_TIMELINE_SQL = _q(f"""
+SELECT {_K},
+       list(struct_pack(updated_s := updated_s, slot := slot, endpoint := endpoint, train_type := train_type,
+                        pictogram := pictogram, platform_attr := platform_attr, platform := platform,
+                        status := status, delay_text := delay_text) ORDER BY rn) AS events
+FROM rk GROUP BY ALL
+""")
+
+
+def _wall(date8: str, hour: str = "0") -> str:
+    return f"(strptime({date8}, '%Y%m%d') + to_hours(CAST({hour} AS BIGINT)))"
+
+
+def _instant(naive: str) -> str:
+    return f"CAST(epoch(timezone('{ZONE}', {naive})) AS BIGINT)"
+
+
+def _exists(naive: str) -> str:
+    return f"(timezone('{ZONE}', timezone('{ZONE}', {naive})) = {naive})"
+
+
+_PERIOD_CTE = f"""
+WITH p0 AS (
+  SELECT landing_file, board, period, feed, landed_at,
+    CASE WHEN feed = 'hourly' AND regexp_full_match(period, '[0-9]{{8}}_[0-9]{{2}}')
+              AND try_strptime(substr(period, 1, 8), '%Y%m%d') IS NOT NULL
+              AND CAST(substr(period, 10, 2) AS INTEGER) <= 23
+         THEN {_wall("substr(period, 1, 8)", "substr(period, 10, 2)")} END AS hour_wall,
+    CASE WHEN feed = 'daily' AND regexp_full_match(period, '[0-9]{{8}}')
+              AND try_strptime(period, '%Y%m%d') IS NOT NULL
+         THEN {_wall("period")} END AS day_wall
+  FROM landing_files
+), p1 AS (
+  SELECT *,
+    CASE WHEN hour_wall IS NOT NULL AND {_exists("hour_wall")} THEN true
+         WHEN day_wall IS NOT NULL AND {_exists("day_wall")} THEN true ELSE false END AS valid
+  FROM p0
+), pk AS (
+  SELECT landing_file, board, period, feed, landed_at, valid,
+    CASE WHEN NOT valid THEN NULL WHEN feed = 'hourly' THEN {_instant("hour_wall")} ELSE {_instant("day_wall")} END AS start_s,
+    CASE WHEN NOT valid THEN NULL WHEN feed = 'hourly' THEN {_instant("hour_wall")} + 3600
+         ELSE {_instant("day_wall + INTERVAL 1 DAY")} END AS end_s,
+    CASE WHEN valid THEN substr(period, 1, 8) END AS day_key,
+    CASE WHEN valid THEN substr(period, 1, 6) END AS month_key,
+    CASE WHEN valid AND feed = 'hourly' THEN substr(period, 10, 2) END AS hour_key
+  FROM p1
+)
+"""
+
+PERIOD_KEYS_SQL = _PERIOD_CTE + """
+SELECT landing_file, period, feed, landed_at, valid, start_s, end_s, day_key, month_key, hour_key FROM pk
+"""
+
+LANDING_LATENESS_SQL = _PERIOD_CTE + """
+SELECT landing_file, landed_at, CAST(floor(epoch(landed_at)) AS BIGINT) - end_s AS lag_s,
+       CAST(row_number() OVER (PARTITION BY landing_file ORDER BY landed_at) AS INTEGER) AS delivery_no,
+       CAST(floor(epoch(landed_at)) AS BIGINT) - end_s > 3600 AS late
+FROM pk
+"""
+
+MISSING_HOUR_FILES_SQL = _PERIOD_CTE + f"""
+, span AS (
+  SELECT board, min(start_s) AS lo, max(start_s) AS hi FROM pk WHERE feed = 'hourly' AND valid GROUP BY board
+), expected AS (
+  SELECT DISTINCT board, strftime(timezone('{ZONE}', to_timestamp(s)), '%Y%m%d_%H') AS period
+  FROM (SELECT board, unnest(generate_series(lo, hi, 3600)) AS s FROM span)
+)
+SELECT substr(e.period, 1, 8) || '/' || e.board || '-' || e.period || '.csv' AS landing_file, e.board, e.period
+FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM pk WHERE pk.feed = 'hourly' AND pk.valid AND pk.board = e.board AND pk.period = e.period)
+"""
+
+RUN_REQUEST_DISPATCH_SQL = f"""
+WITH r AS (
+  SELECT *,
+    CASE WHEN arg_from IS NOT NULL AND regexp_full_match(arg_from, '[0-9]{{8}}_[0-9]{{2}}')
+              AND try_strptime(substr(arg_from, 1, 8), '%Y%m%d') IS NOT NULL
+              AND CAST(substr(arg_from, 10, 2) AS INTEGER) <= 23
+         THEN {_wall("substr(arg_from, 1, 8)", "substr(arg_from, 10, 2)")} END AS a_hour,
+    CASE WHEN arg_from IS NOT NULL AND regexp_full_match(arg_from, '[0-9]{{8}}')
+              AND try_strptime(arg_from, '%Y%m%d') IS NOT NULL
+         THEN {_wall("arg_from")} END AS a_day,
+    CASE WHEN arg_to IS NOT NULL AND regexp_full_match(arg_to, '[0-9]{{8}}_[0-9]{{2}}')
+              AND try_strptime(substr(arg_to, 1, 8), '%Y%m%d') IS NOT NULL
+              AND CAST(substr(arg_to, 10, 2) AS INTEGER) <= 23
+         THEN {_wall("substr(arg_to, 1, 8)", "substr(arg_to, 10, 2)")} END AS b_hour
+  FROM run_requests
+), v AS (
+  SELECT *,
+    a_hour IS NOT NULL AND {_exists("a_hour")} AS a_hour_ok,
+    a_day IS NOT NULL AND {_exists("a_day")} AS a_day_ok,
+    b_hour IS NOT NULL AND {_exists("b_hour")} AS b_hour_ok
+  FROM r
+), e AS (
+  SELECT *,
+    CASE
+      WHEN job IS NULL OR job NOT IN ('hourly', 'backfill_day', 'backfill_range') THEN 'bad_job'
+      WHEN (job = 'hourly' AND arg_from IS NOT NULL AND NOT a_hour_ok)
+        OR (job = 'backfill_day' AND arg_from IS NOT NULL AND NOT a_day_ok)
+        OR (job = 'backfill_range' AND ((arg_from IS NOT NULL AND NOT a_hour_ok) OR (arg_to IS NOT NULL AND NOT b_hour_ok)))
+        THEN 'bad_period'
+      WHEN (job = 'backfill_day' AND arg_from IS NULL) OR (job = 'backfill_range' AND (arg_from IS NULL OR arg_to IS NULL))
+        THEN 'missing_argument'
+      WHEN job IN ('hourly', 'backfill_day') AND arg_to IS NOT NULL THEN 'extra_argument'
+      WHEN job = 'backfill_range' AND {_instant("b_hour")} < {_instant("a_hour")} THEN 'reversed_range'
+      WHEN NOT list_bool_and(list_transform(string_split(sink, ','), lambda x: x IN ('hive', 'hdfs', 'fs', 'es')))
+        THEN 'bad_sink'
+    END AS error
+  FROM v
+), s AS (
+  SELECT *,
+    CASE WHEN job = 'hourly' AND arg_from IS NULL
+           THEN CAST(floor(epoch(requested_at) / 3600) AS BIGINT) * 3600 - 3600
+         WHEN job IN ('hourly', 'backfill_range') THEN {_instant("a_hour")}
+         WHEN job = 'backfill_day' THEN {_instant("a_day")} END AS start_s,
+    CASE WHEN job = 'hourly' AND arg_from IS NULL
+           THEN CAST(floor(epoch(requested_at) / 3600) AS BIGINT) * 3600
+         WHEN job = 'hourly' THEN {_instant("a_hour")} + 3600
+         WHEN job = 'backfill_range' THEN {_instant("b_hour")} + 3600
+         WHEN job = 'backfill_day' THEN {_instant("a_day + INTERVAL 1 DAY")} END AS end_s
+  FROM e
+)
+SELECT request_id, job,
+       CASE WHEN error IS NULL THEN to_timestamp(start_s) END AS period_start,
+       CASE WHEN error IS NULL THEN to_timestamp(end_s) END AS period_end,
+       sink, error IS NULL AS accepted, error
+FROM s
+"""
