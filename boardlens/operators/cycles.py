@@ -69,6 +69,24 @@ def finished_cycles(index: DataFrame, start_s: int, end_s: int,
     )
 
 
+def finished_in_place(events: DataFrame, start_s: int, end_s: int, settings: Settings = DEFAULT) -> DataFrame:
+    """The events of the cycles of the period [start_s, end_s), when the
+    candidates come from the same events (backfills).
+
+    Equivalent to the period test on :func:`cycle_index` followed by
+    :func:`cycle_events`, without the join: the last delay text is a
+    whole-cycle window over the same partitioning and order as the indicator
+    windows, so it adds neither an exchange nor a sort.
+    """
+    whole = cycle_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_delay = F.max_by("delay_text", order_key()).over(whole)
+    return (
+        events.withColumn("d", announced_delay_s(last_delay))
+        .where(period_test(F.lit(start_s), F.lit(end_s), settings.bounds))
+        .drop("d")
+    )
+
+
 def cycle_events(history: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct history events whose cycle is among ``candidates``.
 

@@ -132,7 +132,7 @@ def read_landing_files(spark: SparkSession, root: str, rel_paths: list[str],
 
 
 def _named(df: DataFrame) -> DataFrame:
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+    rel = F.substring_index(F.col("_metadata.file_path"), "/", -2)
     return df.select(
         rel.alias("landing_file"),
         board_of(rel).alias("board"),
