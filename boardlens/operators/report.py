@@ -171,3 +171,11 @@ def quality_report(facts: DataFrame, stations: DataFrame, settings: Settings = D
     valid = facts.where(F.col("is_valid"))
     enriched = enrich_stations(valid, stations)
     return enriched.select(*report_columns(settings))
+
+
+def union_reports(*reports: DataFrame) -> DataFrame:
+    """Bag union of report DataFrames (for instance one per board), by column name."""
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

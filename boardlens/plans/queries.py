@@ -264,6 +264,17 @@ def quality_report(spark: SparkSession, root: str, process_s: int = DEFAULT_PROC
     return report.quality_report(_facts(spark, root, settings, process_s), _clean_stations(spark, root), settings)
 
 
+def union_boards(spark: SparkSession, root: str, process_s: int = DEFAULT_PROCESS_S,
+                 settings: Settings = DEFAULT) -> DataFrame:
+    """The arrival and departure reports computed separately, then combined by a
+    bag union; equal to :func:`quality_report`, which runs both boards in one plan."""
+    events = _events(spark, root, settings)
+    st = _clean_stations(spark, root)
+    parts = [report.quality_report(indicators.cycle_facts(events.where(F.col("board") == b), settings, process_s),
+                                   st, settings) for b in ("TGA", "TGD")]
+    return report.union_reports(*parts)
+
+
 # ---- monitoring and analytics ---------------------------------------------
 
 def station_day_quality(spark: SparkSession, root: str) -> DataFrame:

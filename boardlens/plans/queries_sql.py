@@ -642,3 +642,80 @@ SELECT request_id, job,
        sink, error IS NULL AS accepted, error
 FROM s
 """
+
+
+def _report_select() -> str:
+    lead1, lead2 = "k.lead_scheduled_s", "k.lead_actual_s"
+    n_ch = "((k.to_1 IS NOT NULL)::INT + (k.to_2 IS NOT NULL)::INT + (k.to_3 IS NOT NULL)::INT + (k.to_4 IS NOT NULL)::INT)"
+    n_sh = ("(coalesce(k.shown_1, false)::INT + coalesce(k.shown_2, false)::INT + coalesce(k.shown_3, false)::INT"
+            " + coalesce(k.shown_4, false)::INT)")
+    lt = _local("k.scheduled_s")
+    cols = [
+        "s.station_name AS nom_de_la_gare", "s.agency AS agence", "s.segment AS segmentation", "s.uic_code AS uic",
+        "s.longitude AS x", "s.latitude AS y", "k.cycle_id AS id_train", "k.train_no AS num_train",
+        "k.train_type AS type", "k.endpoint AS origine_destination", "k.board AS type_panneau",
+        f"{_iso('k.first_shown_s')} AS premier_affichage",
+        (f"CASE WHEN k.last_shown_s IS NOT NULL THEN {_day('k.last_shown_s')} "
+         f"WHEN k.train_status IN ('SUP', 'IND') THEN {_day('k.scheduled_s')} ELSE '' END AS date_extract"),
+        f"strftime({lt}, '%Y') AS annee",
+        f"{_iso('k.scheduled_s')} AS dateheure2",
+        f"printf('%02d -> %02d', hour({lt}), hour({lt}) + 1) AS creneau_horaire",
+        f"CAST(dayofweek({lt}) + 1 AS INTEGER) AS jour_depart_arrivee",
+        f"left(dayname({lt}), 3) AS jour_depart_arrivee1",
+        f"{_dur(lead1)} AS affichage_duree1",
+        f"CAST({_m(lead1)} AS VARCHAR) AS affichage_duree1_minutes",
+        f"{_lead_label(lead1)} AS delai_affichage_voie_sans_retard",
+        f"{_bucket(lead1)} AS duree_temps_affichage",
+        "CAST(k.delay_s <> 0 AS INTEGER) AS nb_retard1",
+        "CAST(k.delay_s // 60 AS INTEGER) AS dernier_retard_annonce_min",
+        "CAST(k.delay_s <> 0 AS INTEGER) AS nb_retard2",
+        f"{_dur('k.delay_s')} AS dernier_retard_annonce",
+        f"CAST({_m(lead2)} AS VARCHAR) AS affichage_duree_2minutes",
+        f"{_dur(lead2)} AS affichage_duree_2",
+        f"{_lead_label(lead2)} AS delai_affichage_voie_avec_retard",
+        f"{_bucket(lead2, True)} AS duree_temps_affichage2",
+        f"{_target(lead1, 20)} AS taux_affichage",
+        f"{_target(lead2, 20)} AS taux_affichage2",
+        f"{_iso('k.delay_first_shown_s')} AS affichage_retard",
+        (f"CASE WHEN k.delay_notice_s IS NULL OR k.delay_notice_s = 0 THEN '' "
+         f"ELSE {_dur('k.delay_notice_s')} END AS affichage_duree_retard"),
+        "k.train_status AS etat_train",
+        f"{_iso('k.status_first_shown_s')} AS date_affichage_etat_train",
+        f"{_notice_label('k.status_notice_s')} AS delai_affichage_etat_train_avant_depart_arrive",
+        (f"CASE WHEN k.status_notice_s IS NULL OR k.status_notice_s = 0 THEN '' "
+         f"ELSE CAST({_m('k.status_notice_s')} AS VARCHAR) END AS delai_affichage_etat_train_avant_depart_arrive_min"),
+        "coalesce(k.from_1 || '=>' || k.to_1, '') AS quai_devoiement",
+        "coalesce(k.from_2 || '=>' || k.to_2, '') AS quai_devoiement2",
+        "coalesce(k.from_3 || '=>' || k.to_3, '') AS quai_devoiement3",
+        "coalesce(k.from_4 || '=>' || k.to_4, '') AS quai_devoiement4",
+        "k.last_platform AS dernier_quai_affiche",
+        f"CAST({n_ch} AS INTEGER) AS devoiement",
+        f"CAST({n_sh} AS INTEGER) AS devoiement_affiche",
+        f"CAST({n_ch} - {n_sh} AS INTEGER) AS devoiement_non_affiche",
+    ]
+    for n, name in enumerate(["type_devoiement", "type_devoiement2", "type_devoiement3", "type_devoiement4"], 1):
+        cols.append(f"CASE WHEN k.to_{n} IS NULL THEN '' WHEN k.shown_{n} THEN 'Affiche' ELSE 'Non_Affiche' END AS {name}")
+    cols += [
+        (f"CASE WHEN {n_sh} > 0 THEN 'Devoiement affiche' WHEN {n_ch} > 0 THEN 'Devoiement non affiche' "
+         f"ELSE '' END AS carac_devoiement"),
+        f"{_iso('k.last_shown_s')} AS dernier_affichage",
+        f"{_iso('k.process_s')} AS date_process",
+        f"CAST(coalesce({_m('abs(k.delay_notice_s)')}, 0) AS INTEGER) AS affichage_duree_retard_minutes",
+        f"{_notice_label('k.delay_notice_s')} AS delai_affichage_duree_retard",
+        f"{_target(lead1, 30)} AS taux_affichage_30", f"{_target(lead2, 30)} AS taux_affichage2_30",
+        f"{_target(lead1, 45)} AS taux_affichage_45", f"{_target(lead2, 45)} AS taux_affichage2_45",
+        f"{_target(lead1, 15)} AS taux_affichage_15", f"{_target(lead2, 15)} AS taux_affichage2_15",
+        f"left(monthname({lt}), 3) AS mois",
+    ]
+    return ",\n  ".join(cols)
+
+
+QUALITY_REPORT_SQL = _q(f"""
+, st AS (SELECT DISTINCT tvs, station_name, agency, segment, uic_code, longitude, latitude FROM stclean)
+SELECT
+  {_report_select()}
+FROM kpis k JOIN st s ON k.station = s.tvs
+WHERE k.is_valid
+""")
+
+UNION_BOARDS_SQL = QUALITY_REPORT_SQL
