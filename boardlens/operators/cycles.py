@@ -79,7 +79,7 @@ def finished_in_place(events: DataFrame, start_s: int, end_s: int, settings: Set
     windows, so it adds neither an exchange nor a sort.
     """
     whole = cycle_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_delay = F.max_by("delay_text", order_key()).over(whole)
+    last_delay = F.last("delay_text").over(whole)
     return (
         events.withColumn("d", announced_delay_s(last_delay))
         .where(period_test(F.lit(start_s), F.lit(end_s), settings.bounds))

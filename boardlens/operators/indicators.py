@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardlens.operators.cycles import cycle_id, order_key
+from boardlens.operators.cycles import cycle_id
 from boardlens.schemas import CYCLE_KEY, ORDER_FIELDS
 from boardlens.settings import DEFAULT, Settings
 
@@ -56,12 +56,14 @@ def event_flags(events: DataFrame, settings: Settings = DEFAULT, extra_keys: tup
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     delayed = is_delayed()
     minutes = F.when(delayed, F.col("delay_text").try_cast("bigint"))
-    ordk = order_key()
 
+    # Frames are ordered by the event order, so "the last event that satisfies
+    # p" is last(when(p, x), ignorenulls) over the whole frame.
     stage1 = events.select(
         *events.columns,
-        F.coalesce(F.max_by(delayed, F.when(t <= H, ordk)).over(whole), F.lit(False)).alias("gate_open"),
-        F.max_by(minutes, F.when(delayed, ordk)).over(whole).alias("_last_delay_min"),
+        F.row_number().over(w).alias("rn"),
+        F.coalesce(F.last(F.when(t <= H, delayed), ignorenulls=True).over(whole), F.lit(False)).alias("gate_open"),
+        F.last(F.when(delayed, minutes), ignorenulls=True).over(whole).alias("_last_delay_min"),
         F.lag("platform").over(w).alias("_prev_platform"),
         F.last(F.when(F.col("platform") != "", F.col("platform")), ignorenulls=True).over(before).alias("_prev_shown"),
         F.last(F.when(delayed, F.col("delay_text")), ignorenulls=True).over(before).alias("_prev_delay"),
@@ -91,7 +93,8 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
     """
     flags = event_flags(events, settings, extra_keys)
     t, H = F.col("updated_s"), F.col("scheduled_s")
-    ordk = order_key()
+    # position of the event in the cycle order: an int key for first/last
+    ordk = F.col("rn")
     p = F.col("platform")
     M = settings.margin_s
     aggs = [
