@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from boardlens.functions import durations as du
 from boardlens.functions import timefmt as tf
 from boardlens.operators import analytics, cleaning, cycles, indicators, landing_ops, report, stations
-from boardlens.schemas import CYCLE_KEY
 from boardlens.settings import DEFAULT, Settings
 from boardlens.sources.tables import read_board_lines, read_station_rows, read_table
 
@@ -343,11 +342,6 @@ def run_request_dispatch(spark: SparkSession, root: str) -> DataFrame:
     return landing_ops.run_request_dispatch(read_table(spark, root, "run_requests"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "du", "tf", "analytics", "cleaning", "cycles", "indicators",
-    "landing_ops", "report", "stations", "CYCLE_KEY", "DEFAULT", "Settings", "read_board_lines",
-    "read_station_rows", "read_table", "annotations")]
-
 
 # ---- sinks: write, then read back what was written ----------------------------
 
