@@ -72,24 +72,26 @@ def signed_minutes_text(s: Column | str) -> Column:
     return F.when(s.isNull() | (s == 0), F.lit("")).otherwise(round_minutes(s).cast("string"))
 
 
-# Lead-time classes of the report: (inclusive upper bound in minutes, label).
-# The second spelling differs only in the 5-10 class.
+# Lead-time classes of the report: (inclusive upper bound in minutes, label),
+# in the first spelling and in the second spelling used for the delayed lead.
 LEAD_BUCKETS = [
     (5, "[0-5]"), (10, "[5-10]"), (20, "[10-20]"), (30, "[20-30]"), (40, "[30-40]"),
     (50, "[40-50]"), (60, "[50-60]"), (120, "[60-120]"),
 ]
+LEAD_BUCKETS_2 = [
+    (5, "[0-5]"), (10, "[05-10]"), (20, "[10-20]"), (30, "[20-30]"), (40, "[30-40]"),
+    (50, "[40-50]"), (60, "[50-60]"), (120, "[60-120]"),
+]
+# Labels below zero minutes and above the last bound.
 LEAD_BUCKET_LATE = "Voie affichée après ARR/DEP"
 LEAD_BUCKET_OVER = "Plus de 120 mn"
-LEAD_BUCKET2_RENAMES = {"[5-10]": "[05-10]"}
 
 
 def lead_bucket(minutes: Column | str, second_spelling: bool = False) -> Column:
     """Class of a rounded lead in minutes; null stays null."""
     m = _c(minutes)
     expr = F.when(m < 0, F.lit(LEAD_BUCKET_LATE))
-    for upper, label in LEAD_BUCKETS:
-        if second_spelling:
-            label = LEAD_BUCKET2_RENAMES.get(label, label)
+    for upper, label in (LEAD_BUCKETS_2 if second_spelling else LEAD_BUCKETS):
         expr = expr.when(m <= upper, F.lit(label))
     return expr.when(m.isNotNull(), F.lit(LEAD_BUCKET_OVER))
 

@@ -51,3 +51,14 @@ def test_independent_of_partitioning_and_order(spark):
     shuffled = events_df(spark, list(reversed(rows))).repartition(13).dropDuplicates()
     b = indicators.cycle_kpis(shuffled).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_valid_plus_rejected_is_all_cycles(spark):
+    rows = random_rows(5, 150)
+    facts = indicators.cycle_facts(events_df(spark, rows).dropDuplicates())
+    n = facts.count()
+    rejected = indicators.cycle_rejects(facts).count()
+    valid = facts.where("is_valid").count()
+    assert valid + rejected == n
+    keys = {(r[0], r[1], r[5], r[10]) for r in rows}
+    assert n == len(keys)
