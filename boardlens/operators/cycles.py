@@ -87,6 +87,28 @@ def finished_in_place(events: DataFrame, start_s: int, end_s: int, settings: Set
     )
 
 
+def finished_by_own_lines(lines: DataFrame, own: Column, start_s: int, end_s: int,
+                          settings: Settings = DEFAULT) -> DataFrame:
+    """History lines of the cycles of the period, where the candidates are the
+    cycles seen on the period's own lines (``own`` true) and their delay is the
+    last one on those lines.
+
+    Equivalent to indexing the own lines, applying the period test and semi
+    joining the history, but in one pass: both facts are whole-cycle windows
+    over lines partitioned by the cycle key and sorted by the event order.
+    Repeated lines do not change either fact.
+    """
+    whole = cycle_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flagged = lines.withColumn("_own", own)
+    last_own_delay = F.last(F.when(F.col("_own"), F.col("delay_text")), ignorenulls=True).over(whole)
+    seen = F.max(F.col("_own").cast("int")).over(whole) == 1
+    return (
+        flagged.withColumn("d", announced_delay_s(last_own_delay)).withColumn("_seen", seen)
+        .where(F.col("_seen") & period_test(F.lit(start_s), F.lit(end_s), settings.bounds))
+        .drop("d", "_own", "_seen")
+    )
+
+
 def cycle_events(history: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct history events whose cycle is among ``candidates``.
 
