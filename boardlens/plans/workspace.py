@@ -1,8 +1,9 @@
 """Where jobs put their intermediate and scratch outputs.
 
 Everything goes under the session's checkpoint directory, which a cluster
-points at shared storage (``spark.checkpoint.dir``).  Only when the session
-has none (a local session, as in tests) is a local directory created and set.
+points at shared storage (``spark.checkpoint.dir``).  Only a local-mode
+session without one (as in tests) gets a new local directory; elsewhere a
+missing setting is an error.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         else:
             local = tempfile.mkdtemp(prefix="boardlens-")
             log.warning("no spark.checkpoint.dir set; using local folder %s", local)
