@@ -1,4 +1,4 @@
-"""Seeded random cycles: the Spark plan against the plain-Python model."""
+"""Seeded random cycles (made-up values): the Spark plan against the plain-Python model."""
 
 import random
 

@@ -4,6 +4,8 @@
 one or two offsets from the scheduled time (the two end events of the
 stretch), a platform (``_`` for none, a trailing ``*`` for hidden), an
 optional ``+n`` minute delay and an optional status.
+
+Station codes, train numbers and destinations here are made up for the tests.
 """
 
 from __future__ import annotations
