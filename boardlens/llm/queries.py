@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import mixing, quality_rules, sharding
+from boardlens.llm import line_dedup, mixing, near_duplicates, nearest, personal_data, quality_rules, quality_votes, sharding
 from boardlens.llm.tables import documents, stored
 from boardlens.sources.tables import read_table
 
 SHARDS = 8
+GOOD_SCORE = 0.7
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +32,40 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     cutoffs = quality_rules.choose_cutoffs(measured, read_table(spark, root, "labels"))
     return quality_rules.judge(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document.  A quarter of all ids is held out: its labels are never used."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, root, "labels").where(~held_out)
+    scored = quality_votes.score_quality(documents(spark, root), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the plain kinds, and all spans."""
+    found = documents(spark, root).select("doc_id", personal_data.personal_spans("text").alias("found"))
+    plain = F.filter("found", lambda s: s["kind"].isin(*personal_data.PLAIN_KINDS))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(plain), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("found")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products for every fiftieth vector, against all others."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", nearest.scaled(F.col("embedding"), 256).alias("vector"))
+    return nearest.top_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def line_dedup_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's line counts and a digest of its text without lines that other documents share."""
+    kept = line_dedup.dedup_lines(documents(spark, root))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest document id."""
+    return near_duplicates.near_duplicate_classes(documents(spark, root))
