@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import line_dedup, mixing, near_duplicates, nearest, personal_data, quality_rules, quality_votes, sharding
+from boardlens.llm import (
+    licenses,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    nearest,
+    personal_data,
+    quality_rules,
+    quality_votes,
+    sentence_pieces,
+    sharding,
+)
 from boardlens.llm.tables import documents, stored
 from boardlens.sources.tables import read_table
 
 SHARDS = 8
 GOOD_SCORE = 0.7
+#: SentencePiece model in the folder that TOKENIZER_DIR names.
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +84,20 @@ def line_dedup_results(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest document id."""
     return near_duplicates.near_duplicate_classes(documents(spark, root))
+
+
+def encoded_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    encoded, decoded = sentence_pieces.codec(spark.sparkContext, model or default_model())
+    pieces = documents(spark, root).select("doc_id", "text", encoded("text").alias("pieces"))
+    return pieces.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                         decoded("pieces").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of a document that states a licence, with the licence family."""
+    return licenses.find_licences(documents(spark, root))
