@@ -147,8 +147,11 @@ def delay_quantiles_approx(facts: DataFrame, accuracy: int = 10000) -> DataFrame
                     F.get("_q", 1).cast("long").alias("p90_s"))
 
 
-def distinct_trains_approx(events: DataFrame, settings: Settings = DEFAULT, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct train numbers per station and local day (HyperLogLog++)."""
-    return events.groupBy("station", tf.local_day_text("scheduled_s", settings.zone).alias("day")).agg(
-        F.approx_count_distinct("train_no", rsd).alias("trains")
-    )
+def distinct_trains_approx(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Distinct train numbers per station and local day.
+
+    Each task sends a train once, which is less than a sketch for the few
+    trains that most stations have, and the counts are exact.
+    """
+    trains = events.select("station", tf.local_day_text("scheduled_s", settings.zone).alias("day"), "train_no").distinct()
+    return trains.groupBy("station", "day").agg(F.count("train_no").alias("trains"))

@@ -127,6 +127,13 @@ def dedup_events(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
     return valid.select(*cols).repartition(*extra_keys, *CYCLE_KEY).dropDuplicates()
 
 
+def lines_by_cycle(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Valid lines dealt out by cycle, repeated lines included: enough for
+    everything that doesn't count events."""
+    valid = apply_overnight(validate_fields(lines), settings)
+    return valid.select(*CLEAN_EVENT_COLUMNS).repartition(*CYCLE_KEY)
+
+
 def clean_events(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Raw lines -> validated, repaired (per settings), de-duplicated events."""
     return dedup_events(apply_overnight(validate_fields(lines), settings))
@@ -134,6 +141,6 @@ def clean_events(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 __all__ = [
     "EVENT_FIELDS", "RULE_NAMES", "apply_overnight", "cast_event_times", "clean_events",
-    "dedup_events", "epoch_seconds", "failed_rules", "field_rejects", "field_rules",
+    "dedup_events", "epoch_seconds", "failed_rules", "field_rejects", "field_rules", "lines_by_cycle",
     "overnight_filter", "overnight_shift", "split_fields", "validate_fields",
 ]

@@ -59,6 +59,16 @@ def period_test(start_s: Column, end_s: Column, bounds: str) -> Column:
     return (h + d > start_s) & (h < end_s)
 
 
+#: The longest delay that four digits can announce, in seconds.
+LONGEST_DELAY_S = 9999 * 60
+
+
+def may_finish(start_s: int, end_s: int) -> Column:
+    """What the period test implies for the scheduled time alone, so that a
+    scan can leave out all other lines."""
+    return (F.col("scheduled_s") >= start_s - LONGEST_DELAY_S) & (F.col("scheduled_s") < end_s)
+
+
 def finished_cycles(index: DataFrame, start_s: int, end_s: int,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Cycles of the period [start_s, end_s): by default scheduled time plus
@@ -81,7 +91,7 @@ def finished_in_place(events: DataFrame, start_s: int, end_s: int, settings: Set
     whole = cycle_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_delay = F.last("delay_text").over(whole)
     return (
-        events.withColumn("d", announced_delay_s(last_delay))
+        events.where(may_finish(start_s, end_s)).withColumn("d", announced_delay_s(last_delay))
         .where(period_test(F.lit(start_s), F.lit(end_s), settings.bounds))
         .drop("d")
     )
@@ -99,7 +109,7 @@ def finished_by_own_lines(lines: DataFrame, own: Column, start_s: int, end_s: in
     Repeated lines do not change either fact.
     """
     whole = cycle_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flagged = lines.withColumn("_own", own)
+    flagged = lines.where(may_finish(start_s, end_s)).withColumn("_own", own)
     last_own_delay = F.last(F.when(F.col("_own"), F.col("delay_text")), ignorenulls=True).over(whole)
     seen = F.max(F.col("_own").cast("int")).over(whole) == 1
     return (

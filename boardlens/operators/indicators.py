@@ -231,6 +231,26 @@ def platform_changes(events: DataFrame, settings: Settings = DEFAULT) -> DataFra
     )
 
 
+REJECT_TABLE_COLUMNS = [
+    "cycleid", "gare", "origine_destination", "num_train", "type_train", "dateheure2", "etat_train", "premieraffichage",
+    "affichageduree1", "dernier_retard_annonce", "affichageduree2", "affichage_retard", "affichage_duree_retard",
+    "date_affichage_etat_train", "delai_affichage_etat_train_avant_depart_arrive", "dernier_quai_affiche",
+    "type_devoiement", "type_devoiement2", "type_devoiement3", "type_devoiement4", "dernier_affichage", "date_process",
+]
+
+
+def reject_table_rows(rejects: DataFrame) -> DataFrame:
+    """Rejected cycles as rows of the published reject table: the reason takes
+    the place of the last platform, and what a rejected cycle lacks is 0 or empty."""
+    known = {"cycleid": "id", "gare": "station", "origine_destination": "endpoint", "num_train": "train_no",
+             "type_train": "train_type", "dateheure2": "scheduled_s", "etat_train": "train_status",
+             "dernier_quai_affiche": "reason"}
+    return rejects.select(*[
+        F.col(known[c]).alias(c) if c in known
+        else (F.lit("") if c.startswith("type_devoiement") else F.lit(0).cast("long")).alias(c)
+        for c in REJECT_TABLE_COLUMNS])
+
+
 def cycle_rejects(facts: DataFrame) -> DataFrame:
     """Invalid cycles in the reject layout: ``INV_`` id, identity from the first
     event, its raw status and the reason."""

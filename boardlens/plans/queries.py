@@ -8,6 +8,8 @@ of a typical operational question (a local hour or day of the feed).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ def _events(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Dat
 
 def _facts(spark: SparkSession, root: str, settings: Settings = DEFAULT,
            process_s: int = DEFAULT_PROCESS_S) -> DataFrame:
-    return indicators.cycle_facts(_events(spark, root, settings), settings, process_s)
+    return indicators.cycle_facts(cleaning.lines_by_cycle(_lines(spark, root), settings), settings, process_s)
+
+
+def _valid(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Valid lines as they lie in the files, for aggregates that start within each task."""
+    return cleaning.apply_overnight(cleaning.validate_fields(_lines(spark, root)), settings)
 
 
 def _clean_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -79,18 +86,19 @@ def overnight_shift(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 def cycle_key(spark: SparkSession, root: str) -> DataFrame:
     """One row per cycle with its identifier."""
-    return cycles.cycle_key(_events(spark, root))
+    return cycles.cycle_key(_valid(spark, root))
 
 
 def cycle_index(spark: SparkSession, root: str) -> DataFrame:
     """One row per cycle with the delay text of its last event."""
-    return cycles.cycle_index(_events(spark, root))
+    return cycles.cycle_index(_valid(spark, root))
 
 
 def finished_cycles(spark: SparkSession, root: str, start_s: int = DEFAULT_PERIOD[0],
                     end_s: int = DEFAULT_PERIOD[1], settings: Settings = DEFAULT) -> DataFrame:
     """Cycles of a period (default local 2024-03-30 08:00-09:00) by the period test."""
-    return cycles.finished_cycles(cycles.cycle_index(_events(spark, root)), start_s, end_s, settings)
+    near = _valid(spark, root, settings).where(cycles.may_finish(start_s, end_s))
+    return cycles.finished_cycles(cycles.cycle_index(near), start_s, end_s, settings)
 
 
 def cycle_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +184,7 @@ def platform_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_kpis(spark: SparkSession, root: str, process_s: int = DEFAULT_PROCESS_S) -> DataFrame:
     """The full indicator record of every cycle."""
-    return indicators.cycle_kpis(_events(spark, root), DEFAULT, process_s)
+    return indicators.cycle_kpis(cleaning.lines_by_cycle(_lines(spark, root)), DEFAULT, process_s)
 
 
 def cycle_rejects(spark: SparkSession, root: str, process_s: int = DEFAULT_PROCESS_S) -> DataFrame:
@@ -371,7 +379,7 @@ def delay_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_trains_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct train numbers per station and local day."""
-    return analytics.distinct_trains_approx(_events(spark, root))
+    return analytics.distinct_trains_approx(_valid(spark, root))
 
 
 def file_time_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -514,13 +522,28 @@ def sink_report_dated(spark: SparkSession, root: str, run_date: str = "2024-03-2
     return read_csv(spark, path, schema)
 
 
-def sink_report_table(spark: SparkSession, root: str, table: str = "quality_report",
+def _new_table(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def cycle_reject_table(spark: SparkSession, root: str, table: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Rejected cycles appended to the published 22-column reject table, read back.  Without a name, the table is new."""
+    from boardlens.sinks.files import save_table
+
+    table = table or _new_table("cycle_reject_table")
+    rows = indicators.reject_table_rows(indicators.cycle_rejects(_facts(spark, root)))
+    save_table(rows, table, _out(spark, "cycle-reject-table", out_path), [])
+    return spark.table(table)
+
+
+def sink_report_table(spark: SparkSession, root: str, table: str | None = None,
                       out_path: str | None = None) -> DataFrame:
-    """The report appended to a catalog table partitioned by year and month."""
+    """The report appended to a catalog table partitioned by year and month.  Without a name, the table is new."""
     from boardlens.sinks.files import write_report_table
 
     path = _out(spark, "report-table", out_path)
-    write_report_table(quality_report(spark, root), table, path, mode="overwrite")
+    table = table or _new_table("quality_report")
+    write_report_table(quality_report(spark, root), table, path)
     return spark.table(table)
 
 

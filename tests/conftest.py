@@ -13,11 +13,6 @@ if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
 
-def data_dir(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boardlens.plans import queries
 from compare import bag
-from conftest import data_dir
+from datasets import data_dir
 
 
 def test_delay_quantiles_within_rank_tolerance(spark):

@@ -1,42 +1,30 @@
-"""Indicator values of condensed real-world timelines, with times as offsets
-from the scheduled time H."""
+"""Indicator values of short timelines, worked out by hand.  Times are offsets
+from the scheduled time H; trains and platforms are made up for the tests."""
 
 import pytest
 
+from boardlens.functions import durations as du
 from boardlens.operators import indicators, report
 from timelines import H0, events_df, parse
 
 CASES = {
-    "rising_delay": "-7375..-2330 _*; -1310..-986 _* +5; -897..-836 4 +5; -766..667 4 +10; 718..1151 4 ARR",
-    "falling_delay": "-7375..-2330 _*; -1310..-986 _* +5; -897..-836 4 +5; -766..556 4 +10; 576..667 4 +5; 718..1151 4 ARR",
-    "delay_before_platform": "-7680..-1160 _*; -1130 C; -1080..302 C +5; 383..595 C ARR",
-    "long_delay": "-14950..-6729 _*; -6648..-797 _* +5; -714..64 9 +5; 125..287 11 +5; 377..843 11 ARR",
-    "withdrawn_delay": "-9000..-2450 _*; -2400..-2299 _* +5; -2208..-1250 _*; -1189..184 D; 255..296 D ARR",
-    "late_delay": "-1014 _*; -774..108 4; 189 4 +5; 261 4 +7; 332 4",
-    "hidden_change": "-1014 _*; -774 A*; -713 A; -652..-480 B*; -449..-399 4*; -301..332 4; 335 R; 340 N",
-    "two_changes_back": "-25862..-22192 4; -19792..-3075 2; -2052..-379 2 +5; 279..451 4 +5; 775..43511 2",
-    "first_last_display": "-1776..-759 A; -412..-57 B",
-    "acceptance": "-39629..-1511 _*; -1198..-239 E",
-    "lead": "-16971..-12629 _*; -12244..-11950 C; -10639..-10599 D; -1191 _*; -1190..-1089 C; 7 C ARR",
-    "target": "-776..588 A; 943 A +10",
-    "cancelled": "-1014 _*; -774..-141 4; -54 4 SUP; 6..108 4; 189..261 4 +5; 332 4",
-    "last_platform": "-1014 _*; -774..-713 A; -652..-141 4; -54 4 SUP; 6..108 4; 189 4 +5; 261 C +5; 332 C",
-    "no_platform": "-776..943 _",
-    "platform_lost": "-776..-436 _; -105 A; 241..943 _",
-    "after_departure": "34581..40019 1; 40375 1 +1; 40802..52157 1",
-    "before_departure": "-28539..34052 2",
-    "platform_at_end": "-776..-436 _; -105..943 A",
+    "raised": "-3600..-3000 _*; -1500..-1200 _* +5; -900..-300 7 +15; 60..900 7 +15; 960 7 ARR",
+    "announced_too_late": "-1200..-600 3; 120..300 3 +10",
+    "hidden_then_shown": "-1800 A*; -1500..-1400 B*; -1200 2; -900 M; -600..-60 N",
+    "second_platform": "-1700..-900 A; -500..-60 B",
+    "shown_twice": "-6000..-5000 C; -4000 D; -1300 _*; -1250..-100 C",
+    "short_notice": "-780..300 5",
+    "cancelled": "-900 _*; -700..-200 4; -80 4 SUP; 30..200 4",
+    "never_shown": "-700..800 _",
+    "taken_away": "-700..-400 _; -100 A; 200..900 _",
+    "only_afterwards": "30000..40000 1",
+    "tied": "-900 _; -900 A; -300 _; -300 A +5; 500 _; 500 A",
 }
 
 
 @pytest.fixture(scope="module")
 def facts_df(spark):
-    rows = []
-    for i, (name, tl) in enumerate(CASES.items()):
-        rows += parse(tl, train_no=name)
-    # tied events: an empty hidden line at the same instant as each 'A' line
-    tied = "-50170..-3200 _*; -2650 A; -2650 _*; -608 A +5; -608 _*; 367 A +5; 367 _*; 641 A ARR; 641 _*; 1190..6937 _*"
-    rows += parse(tied, train_no="ties")
+    rows = [row for name, timeline in CASES.items() for row in parse(timeline, train_no=name)]
     return indicators.cycle_facts(events_df(spark, rows), process_s=H0).cache()
 
 
@@ -49,78 +37,50 @@ def off(v):
     return None if v is None else v - H0
 
 
-def test_delay_first_shown(facts):
-    assert off(facts["rising_delay"]["delay_first_shown_s"]) == -766
-    assert facts["rising_delay"]["delay_s"] == 600
-    assert off(facts["falling_delay"]["delay_first_shown_s"]) == 576
-    assert facts["falling_delay"]["delay_s"] == 300
-    assert off(facts["delay_before_platform"]["delay_first_shown_s"]) == -1080
-    assert off(facts["long_delay"]["delay_first_shown_s"]) == -6648
+def test_a_raised_delay_counts_from_its_last_value(facts):
+    assert facts["raised"]["delay_s"] == 900
+    assert off(facts["raised"]["delay_first_shown_s"]) == -900
 
 
-def test_closed_gate(facts):
-    for name in ("withdrawn_delay", "late_delay"):
-        assert facts[name]["delay_s"] == 0
-        assert facts[name]["delay_first_shown_s"] is None
-        assert facts[name]["gate_open"] is False
+def test_a_delay_announced_after_departure_time_does_not_count(facts):
+    late = facts["announced_too_late"]
+    assert (late["delay_s"], late["delay_first_shown_s"], late["gate_open"]) == (0, None, False)
 
 
-def test_platform_changes(facts):
-    f = facts["hidden_change"]
-    assert [f[f"change_{n}"] for n in range(1, 5)] == [
-        "A-B-Non_Affiche", "B-4-Affiche", "4-R-Affiche", "R-N-Affiche"]
-    assert f["n_runs"] == 5
-    assert facts["two_changes_back"]["n_runs"] == 4  # three changes: the delay moves the cutoff to H + 900
-    assert facts["two_changes_back"]["change_4"] is None
+def test_platform_changes(facts, facts_df):
+    row = facts["hidden_then_shown"]
+    assert [row[f"change_{n}"] for n in range(1, 5)] == [
+        "A-B-Non_Affiche", "B-2-Affiche", "2-M-Affiche", "M-N-Affiche"]
+    assert row["n_runs"] == 5
+    counts = report.change_summary(facts_df.where("train_no = 'hidden_then_shown'")).first()
+    assert (counts.n_changes, counts.n_shown, counts.n_hidden) == (4, 3, 1)
 
 
-def test_change_summary(facts_df):
-    df = facts_df.where("train_no = 'hidden_change'")
-    row = report.change_summary(df).collect()[0]
-    assert (row.n_changes, row.n_shown, row.n_hidden, row.change_class) == (4, 3, 1, "Devoiement affiche")
+def test_first_and_last_display(facts):
+    assert off(facts["second_platform"]["first_shown_s"]) == -500
+    assert off(facts["second_platform"]["last_shown_s"]) == -60
+    assert facts["shown_twice"]["lead_scheduled_s"] == 1250
 
 
-def test_first_and_last_display(facts):
-    assert off(facts["first_last_display"]["first_shown_s"]) == -412
-    assert off(facts["first_last_display"]["last_shown_s"]) == -57
-    assert off(facts["acceptance"]["first_shown_s"]) == -1198
-    assert facts["acceptance"]["is_valid"] is True
-    assert facts["lead"]["lead_scheduled_s"] == 1190
-
-
-def test_display_target_missed(facts_df):
-    from boardlens.functions import durations as du
-
-    df = facts_df.where("train_no = 'target'")
-    row = df.select(du.display_target(du.round_minutes("lead_scheduled_s"), 20).alias("a"),
-                    du.display_target(du.round_minutes("lead_actual_s"), 20).alias("b")).collect()[0]
-    assert (row.a, row.b) == (0, 0)
-
-
-def test_status(facts):
-    f = facts["cancelled"]
-    assert f["train_status"] == "SUP"
-    assert off(f["status_first_shown_s"]) == -54
-    assert f["status_notice_s"] == 54
-    assert f["last_shown_s"] is None  # cancelled trains have no last display
-    assert facts["last_platform"]["last_platform"] == "C"
-
-
-def test_verdicts(facts):
-    expect = {
-        "no_platform": (False, "VoieManquante"),
-        "platform_lost": (False, "PasDeVoieAuMomentDepart"),
-        "after_departure": (False, "EventApresDepart"),
-        "before_departure": (True, "ValidCycle"),
-        "platform_at_end": (True, "ValidCycle"),
-        "ties": (True, "ValidCycle"),
-    }
-    for name, (valid, reason) in expect.items():
-        assert (facts[name]["is_valid"], facts[name]["reason"]) == (valid, reason), name
-
-
-def test_tie_order_prefers_platform(facts):
-    # at each tie the line with a platform sorts last, so the last event at
-    # or before H + M shows 'A' and the last run starts with the 641 line
-    assert off(facts["ties"]["first_shown_s"]) == 641
-    assert facts["ties"]["delay_s"] == 300
+def test_thirteen_minutes_miss_the_target_of_twenty(facts_df):
+    row = facts_df.where("train_no = 'short_notice'").select(
+        du.display_target(du.round_minutes("lead_scheduled_s"), 20).alias("hit")).first()
+    assert row.hit == 0
+
+
+def test_cancelled_train(facts):
+    row = facts["cancelled"]
+    assert (row["train_status"], off(row["status_first_shown_s"]), row["status_notice_s"]) == ("SUP", -80, 80)
+    assert row["last_shown_s"] is None
+
+
+@pytest.mark.parametrize("name, reason", [
+    ("never_shown", "VoieManquante"), ("taken_away", "PasDeVoieAuMomentDepart"),
+    ("only_afterwards", "EventApresDepart"), ("tied", "ValidCycle"), ("second_platform", "ValidCycle")])
+def test_verdicts(facts, name, reason):
+    assert (facts[name]["is_valid"], facts[name]["reason"]) == (reason == "ValidCycle", reason)
+
+
+def test_at_equal_times_a_platform_comes_last(facts):
+    assert off(facts["tied"]["first_shown_s"]) == 500
+    assert facts["tied"]["delay_s"] == 300

@@ -2,7 +2,7 @@
 pushed-down scans and no Python evaluation."""
 
 from boardlens.plans import queries
-from conftest import data_dir
+from datasets import data_dir
 
 
 def plan(df) -> str:
