@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardlens.llm.cuckoo import CuckooFilter, FilterFull
 from boardlens.llm.tables import stored
@@ -36,12 +37,12 @@ def line_key(line: str) -> bytes | None:
     return blake2b(bare.encode().lower(), digest_size=16).digest() if len(bare) >= MIN_LENGTH else None
 
 
-@F.pandas_udf("array<binary>")
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
 def _held_keys(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: list({k for k in map(line_key, (t or "").split("\n")) if k}))
 
 
-@F.pandas_udf("struct<text: string, n_lines: long, n_dropped: long>")
+@F.pandas_udf(T.StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     out = []
     for text, keys in zip(texts, dropped, strict=True):

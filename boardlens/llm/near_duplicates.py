@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardlens.llm.components import components
 from boardlens.llm.shingles import mix, shingles
@@ -110,7 +111,7 @@ def overlap(a: Bag, b: Bag) -> float:
     return common / (int(a[1].sum()) + int(b[1].sum()) - common)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     out, last, bag = [], None, None
     for x, y in zip(a, b, strict=True):

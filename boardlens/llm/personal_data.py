@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Kinds as they are listed; a disguised one follows the plain ones.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
@@ -42,8 +43,10 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "seven": "7", "eight": "8", "nine": "9"}
 
 _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
+#: Ends of addresses that are recognised when "at" and "dot" stand as plain words.
+_ENDING = "(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)"
 _DISGUISE = re.compile(
-    r"(?P<at>\s*[(\[{<]\s*at\s*[)\]}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+\s+dot\s+[a-z]))"
+    rf"(?P<at>\s*[(\[{{<]\s*at\s*[)\]}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*?\s+dot\s+{_ENDING}\b))"
     r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z]))"
     rf"|(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s-]+{_DIGIT}){{8,}}\b)"
     rf"|(?P<hidden>[{INVISIBLE}]+)"
@@ -145,7 +148,7 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-@F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
+@F.pandas_udf(T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")))
 def _spans(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: [{"kind": k, "start": a, "end": b} for k, a, b in personal_data(t)])
 
