@@ -13,6 +13,7 @@ SentencePiece library for both kinds.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Callable, Iterable
@@ -31,6 +32,12 @@ MOST_REMEMBERED = 500_000
 UNKNOWN_PENALTY = 10.0
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 
+#: Id, score and packed ids.
+Piece = tuple[int, float, bytes]
+#: The best way to a prefix's end: id of its last piece, score, packed ids of that piece, and where it starts.
+State = tuple[int, float, bytes, int]
+START: State = (-1, 0.0, b"", 0)
+
 
 def read_model(path: str) -> dict:
     """The model as plain values, with room for what workers remember.
@@ -44,19 +51,31 @@ def read_model(path: str) -> dict:
     model = proto.ModelProto()
     model.ParseFromString(Path(path).read_bytes())
     rules = model.normalizer_spec
-    pieces = {p.piece: (i, p.score) for i, p in enumerate(model.pieces) if p.type == _NORMAL}
+    scores = {p.piece.replace(MARK, " "): (i, p.score) for i, p in enumerate(model.pieces) if p.type == _NORMAL}
     if (rules.precompiled_charsmap or not rules.add_dummy_prefix or rules.remove_extra_whitespaces
-            or any(MARK in p.lstrip(MARK) or "\n" in p for p in pieces)):
+            or any(" " in p.lstrip(" ") or "\n" in p for p in scores)):
         raise ValueError(f"{path}: only models that keep texts as they are and words apart are supported")
     codes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
     plain = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else p.piece.replace(MARK, " ").encode()
              if p.type == _NORMAL else b"" for p in model.pieces]
-    return {"pieces": pieces, "bytes": codes, "plain": plain, "bpe": model.trainer_spec.model_type == 2,
+    pieces, bpe = {p: (i, score, array("i", [i]).tobytes()) for p, (i, score) in scores.items()}, model.trainer_spec.model_type == 2
+    return {"pieces": pieces, "halves": last_merges(pieces) if bpe else {}, "bytes": codes, "plain": plain, "bpe": bpe,
             "unknown": next(i for i, p in enumerate(model.pieces) if p.type == _UNKNOWN), "words": {}, "apart": {},
-            "tails": {p[i:] for p in pieces for i in range(len(p))}}
+            "trie": piece_trie(pieces)}
+
 
+def piece_trie(pieces: dict[str, Piece]) -> dict:
+    """A node per prefix of any piece: the nodes after it by character, and the piece that ends here under ``""``."""
+    root: dict = {}
+    for text, piece in pieces.items():
+        node = root
+        for character in text:
+            node = node.setdefault(character, {})
+        node[""] = piece
+    return root
 
-def merged(text: str, pieces: dict[str, tuple[int, float]]) -> list[str]:
+
+def merged(text: str, pieces: dict[str, Piece]) -> list[str]:
     """BPE as defined: the best-scoring neighbours join, the leftmost of equals, until none can."""
     parts = list(text)
     while True:
@@ -67,84 +86,130 @@ def merged(text: str, pieces: dict[str, tuple[int, float]]) -> list[str]:
         parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
 
+def last_merges(pieces: dict[str, Piece]) -> dict[str, tuple[str, str]]:
+    """The two parts that pieces are merged from.
+
+    Left out are pieces that merging never gives, and those that score as well as a part of theirs (such as
+    long runs of spaces), as scores don't tell the order of their merges.
+    """
+    halves = {}
+    for text in sorted((p for p in pieces if len(p) > 1), key=len):
+        own = pieces.pop(text)
+        parts = merged(text, pieces)
+        pieces[text] = own
+        if len(parts) == 2 and all(len(part) == 1 or part in halves and pieces[part][1] > own[1] for part in parts):
+            halves[text] = (parts[0], parts[1])
+    return halves
+
+
+def stays_apart(left: str, right: str, pieces: dict[str, Piece], halves: dict[str, tuple[str, str]]) -> bool:
+    """Whether merging ``left + right`` gives these two pieces.
+
+    Goes back in time from the finished pieces, undoing the later merge first.  At no time may the parts
+    that touch have joined before one of them grew; of equal merges, the one further left comes first.
+    """
+    grew, on_the_right = -math.inf, False
+    while True:
+        joined = pieces.get(left + right)
+        if joined and (joined[1] > grew or joined[1] == grew and on_the_right):
+            return False
+        since = [pieces[part][1] if len(part) > 1 else math.inf for part in (left, right)]
+        if since[0] < since[1]:
+            grew, on_the_right, left = since[0], False, halves[left][1]
+        elif len(right) > 1:
+            grew, on_the_right, right = since[1], True, halves[right][0]
+        else:
+            return True
+
+
 class Encoder:
-    """Splits marked words into pieces."""
+    """Splits words, which start with the space before them, into pieces."""
 
     def __init__(self, model: dict) -> None:
         self.pieces, self.apart, self.model = model["pieces"], model["apart"], model
-        self.lowest = min((score for _, score in self.pieces.values()), default=0.0) - UNKNOWN_PENALTY
+        self.lowest = min((p[1] for p in self.pieces.values()), default=0.0) - UNKNOWN_PENALTY
         self.choose = self._left_apart if model["bpe"] else self._best
 
-    def _left_apart(self, word: str, end: int, candidates: list[int], starts: list[int], _: list[float]) -> tuple[int, float]:
+    def _spelled(self, character: str) -> Piece:
+        """Stands for a character that has no piece."""
+        ids = [self.model["bytes"].get(b, self.model["unknown"]) for b in character.encode()]
+        return len(self.model["plain"]) + ord(character), self.lowest, array("i", ids).tobytes()
+
+    def _apart(self, left: str, right: str) -> bool:
+        halves = self.model["halves"]
+        if all(len(part) == 1 or part in halves for part in (left, right)):
+            return stays_apart(left, right, self.pieces, halves)
+        return merged(left + right, self.pieces) == [part for part in (left, right) if part]
+
+    def _left_apart(self, word: str, end: int, candidates: list[tuple[int, Piece]], states: list[State]) -> State:
         """The one candidate that merging leaves apart from the piece before it, the longest being the likeliest."""
-        for start in reversed(candidates):
-            pair = word[starts[start]:start], word[start:end]
+        for start, piece in candidates:
+            before = states[start]
+            pair = before[0] << 21 | piece[0]
             known = self.apart.get(pair)
             if known is None:
-                known = self.apart[pair] = merged("".join(pair), self.pieces) == [p for p in pair if p]
+                known = self.apart[pair] = self._apart(word[before[3]:start], word[start:end])
             if known:
-                return start, 0.0
+                return piece[0], 0.0, piece[2], start
         raise AssertionError(f"no encoding of {word[:end]!r}")
 
-    def _best(self, word: str, end: int, candidates: list[int], _: list[int], scores: list[float]) -> tuple[int, float]:
+    def _best(self, word: str, end: int, candidates: list[tuple[int, Piece]], states: list[State]) -> State:
         """The candidate with the best sum of scores, the longest of equals."""
-        return max(((start, scores[start] + self.pieces.get(word[start:end], (0, self.lowest))[1]) for start in reversed(candidates)),
-                   key=lambda c: c[1])
+        start, piece = max(candidates, key=lambda c: states[c[0]][1] + c[1][1])
+        return piece[0], states[start][1] + piece[1], piece[2], start
 
     def split(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of each word, packed.  For every prefix of the current word,
-        ``starts`` and ``scores`` hold where its last piece starts and its score."""
-        pieces, tails, choose = self.pieces, self.model["tails"], self.choose
-        out, last, starts, scores = {}, "", [0], [0.0]
+        """Ids of each word, packed.
+
+        For every prefix of the current word, ``states`` has its best way and ``begun`` the pieces that could go on after it.
+        """
+        root, choose = self.model["trie"], self.choose
+        out, last, states, begun = {}, "", [START], [[]]
         for word in sorted(words):
             shared = 0
             for a, b in zip(last, word, strict=False):
                 if a != b:
                     break
                 shared += 1
-            del starts[shared + 1:], scores[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                start = end - 1
-                candidates = [start]
-                while start:
-                    start -= 1
-                    piece = word[start:end]
-                    if piece not in tails:
-                        break
-                    if piece in pieces:
-                        candidates.append(start)
-                start, score = choose(word, end, candidates, starts, scores)
-                starts.append(start)
-                scores.append(score)
-            out[word], last = self._packed(word, starts), word
+            del states[shared + 1:], begun[shared + 1:]
+            for end, character in enumerate(word[shared:], shared + 1):
+                candidates, longer = [], []
+                for start, node in begun[-1]:
+                    if character in node:
+                        node = node[character]
+                        longer.append((start, node))
+                        if "" in node:
+                            candidates.append((start, node[""]))
+                node = root.get(character, {})
+                longer.append((end - 1, node))
+                candidates.append((end - 1, node.get("") or self._spelled(character)))
+                begun.append(longer)
+                states.append(choose(word, end, candidates, states))
+            out[word], last = self._packed(states), word
         return out
 
-    def _packed(self, word: str, starts: list[int]) -> bytes:
-        ids, end = [], len(word)
+    @staticmethod
+    def _packed(states: list[State]) -> bytes:
+        ids, end = [], len(states) - 1
         while end:
-            start = starts[end]
-            piece = self.pieces.get(word[start:end])
-            if piece:
-                ids.append(piece[0])
-            else:
-                ids += [self.model["bytes"].get(b, self.model["unknown"]) for b in reversed(word[start:end].encode())]
-            end = start
+            _, _, own, end = states[end]
+            ids.append(own)
         ids.reverse()
-        return array("i", ids).tobytes()
+        return b"".join(ids)
 
 
-_MARKED = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+_WORD = re.compile(" *[^ \n]+| +|\n")
 
 
 def encode(texts: Iterable[str | None], model: dict) -> list[np.ndarray | None]:
     """Ids of each text; none for an empty one, null for null."""
     encoder, words = Encoder(model), model["words"]
-    marked = [None if t is None else _MARKED.findall(f"{MARK}{t}".replace(" ", MARK)) if t else [] for t in texts]
+    parted = [None if t is None else _WORD.findall(f" {t}".replace(MARK, " ")) if t else [] for t in texts]
     for memory in (words, model["apart"]):
         if len(memory) > MOST_REMEMBERED:
             memory.clear()
-    words.update(encoder.split({w for m in marked if m for w in m} - words.keys()))
-    return [None if m is None else np.frombuffer(b"".join(map(words.__getitem__, m)), np.int32) for m in marked]
+    words.update(encoder.split({w for m in parted if m for w in m} - words.keys()))
+    return [None if m is None else np.frombuffer(b"".join(map(words.__getitem__, m)), np.int32) for m in parted]
 
 
 def decode(ids: Iterable[int], model: dict) -> str:
