@@ -123,6 +123,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     together = ["length", "shard", "block"]
 
     def searched(wanted: DataFrame) -> DataFrame:
+        # Both sides come from the same table; new column identities tell them apart.
+        wanted = wanted.select(*[F.col(c).alias(c) for c in wanted.columns])
         return (candidates.groupBy(*together).cogroup(wanted.groupBy(*together)).applyInPandas(_searcher(k), FOUND))
 
     found = searched(queries.withColumn("least", F.lit(None).cast("double")))
