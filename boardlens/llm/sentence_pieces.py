@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding with an existing model file.
 
-Words of a batch are marked, sorted and walked as the trie they form: every
+Words of a batch are sorted and walked as the trie they form: every
 prefix has one forward state, and a word starts from the states of the prefix
 it shares with the word before.
 
