@@ -43,11 +43,18 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "seven": "7", "eight": "8", "nine": "9"}
 
 _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
-#: Ends of addresses that are recognised when "at" and "dot" stand as plain words.
-_ENDING = "(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)"
+_DOT = r"(?:\.|\s+dot\s+|\s*[(\[{<]\s*dot\s*[)\]}>]\s*)"
+#: What follows an "at" that stands as a plain word, if it is an address.
+_HOST = re.compile(rf"[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}(?P<ending>[a-z]{{2,}})\b(?P<path>[/(:]\S)?", re.IGNORECASE)
+#: Words that don't begin a host name, and words before "at" that introduce a site rather than name a mailbox.
+_ARTICLES = frozenset("a an the this that these those my your his her its our their".split())
+_INTRODUCING = frozenset(
+    "look looks looking looked me us him them it is are was be available found hosted located here online visit site website "
+    "page pages download downloads documentation docs more details code source file line error exception only and or".split())
 _DISGUISE = re.compile(
-    rf"(?P<at>\s*[(\[{{<]\s*at\s*[)\]}}>]\s*|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*?\s+dot\s+{_ENDING}\b))"
-    r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z]))"
+    r"(?P<at>\s*[(\[{<]\s*at\s*[)\]}>]\s*)"
+    r"|(?P<plain_at>(?<=[a-z0-9])\s+at\s+(?=[a-z0-9]))"
+    r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s-]+{_DIGIT}){{8,}}\b)"
     rf"|(?P<hidden>[{INVISIBLE}]+)"
     rf"|(?P<like>[{''.join(map(chr, LOOKALIKES))}！-～٠-٩۰-۹])", re.IGNORECASE)
@@ -97,7 +104,7 @@ DETECTORS: dict[str, Callable[[str], Iterator[Span]]] = dict(zip(PLAIN_KINDS, (e
 
 def _plain(m: re.Match) -> str:
     match m.lastgroup:
-        case "at":
+        case "at" | "plain_at":
             return "@"
         case "dot":
             return "."
@@ -110,12 +117,26 @@ def _plain(m: re.Match) -> str:
     return "".join("+" if w == "plus" else DIGIT_WORDS.get(w, w) for w in words)
 
 
+def _joins_address(text: str, m: re.Match) -> bool:
+    """Whether a plain "at" stands between a mailbox and its host, judged by all that is around it."""
+    host = _HOST.match(text, m.end())
+    if not host or host["path"] or re.split(r"[\s.]", host[0], maxsplit=1)[0].lower() in _ARTICLES:
+        return False
+    if re.search(r"\bdot\b", host[0], re.IGNORECASE):
+        return True
+    name = _LOCAL_END.search(text, max(0, m.start() - 64), m.start())
+    sentence = host["ending"].istitle() and not host[0].istitle()
+    return not sentence and bool(name) and name[0].lower() not in _INTRODUCING
+
+
 class Normalised:
     """A text without its disguises, and the way back to the original."""
 
     def __init__(self, text: str) -> None:
         self.starts, self.sources, parts, at, length = [0], [0], [], 0, 0
         for m in _DISGUISE.finditer(text):
+            if m.lastgroup == "plain_at" and not _joins_address(text, m):
+                continue
             parts += [text[at:m.start()], _plain(m)]
             length += m.start() - at
             self.starts += [length, length + len(parts[-1])]
