@@ -42,7 +42,8 @@ INVISIBLE = "­​‌‍⁠﻿"
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
                "seven": "7", "eight": "8", "nine": "9"}
 
-_DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
+_SPELLED = rf"(?:{'|'.join(DIGIT_WORDS)})"
+_DIGIT = rf"(?:{_SPELLED}|[0-9])"
 _DOT = r"(?:\.|\s+dot\s+|\s*[(\[{<]\s*dot\s*[)\]}>]\s*)"
 #: What follows an "at" that stands as a plain word, if it is an address.
 _HOST = re.compile(rf"[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}(?P<ending>[a-z]{{2,}})\b(?P<path>[/(:]\S)?", re.IGNORECASE)
@@ -55,7 +56,8 @@ _DISGUISE = re.compile(
     r"(?P<at>\s*[(\[{<]\s*at\s*[)\]}>]\s*)"
     r"|(?P<plain_at>(?<=[a-z0-9])\s+at\s+(?=[a-z0-9]))"
     r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
-    rf"|(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s-]+{_DIGIT}){{8,}}\b)"
+    rf"|(?P<plus>(?<![0-9]\s)\bplus\s+(?={_SPELLED}\b|[0-9]))"
+    rf"|(?P<digits>\b(?:(?:[0-9][\s-]+)*{_SPELLED}(?:[\s-]+{_DIGIT})*|[0-9](?:[\s-]+[0-9]){{8,}})\b)"
     rf"|(?P<hidden>[{INVISIBLE}]+)"
     rf"|(?P<like>[{''.join(map(chr, LOOKALIKES))}！-～٠-٩۰-۹])", re.IGNORECASE)
 
@@ -106,6 +108,8 @@ def _plain(m: re.Match) -> str:
     match m.lastgroup:
         case "at" | "plain_at":
             return "@"
+        case "plus":
+            return "+"
         case "dot":
             return "."
         case "hidden":
@@ -114,7 +118,7 @@ def _plain(m: re.Match) -> str:
             return unicodedata.normalize("NFKC", m[0].translate(LOOKALIKES)) if m[0] < "٠" or m[0] > "۹" \
                 else str(unicodedata.digit(m[0]))
     words = re.split(r"[\s-]+", m[0].lower())
-    return "".join("+" if w == "plus" else DIGIT_WORDS.get(w, w) for w in words)
+    return "".join(DIGIT_WORDS.get(w, w) for w in words)
 
 
 def _joins_address(text: str, m: re.Match) -> bool:
@@ -162,9 +166,11 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
     if _DISGUISE.search(text):
         copy = Normalised(text)
         for kind, detect in DETECTORS.items():
+            # A phone number and the digits of the words after it are no card.
+            known = found[kind] + (found["phone"] if kind == "card" else [])
             for span in detect(copy.text):
                 start, end, replaced = copy.original(*span)
-                if replaced and not any(a < end and start < b for a, b in found[kind]):
+                if replaced and not any(a < end and start < b for a, b in known):
                     spans.append((f"hidden_{kind}", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
