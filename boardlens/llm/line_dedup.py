@@ -24,8 +24,10 @@ from boardlens.llm.tables import stored
 
 #: Shorter lines are never shared; fewer documents don't make a line shared.
 MIN_LENGTH, MIN_DOCUMENTS = 20, 3
-#: Parts that a shard's lines are tested in, so that a line held by very many documents is spread over them.
+#: Parts, at least, that a shard's lines are tested in, so that a line held by very many documents is spread over them.
 PARTS = 16
+#: References that a shard has on average, at most, and lines that a part has.
+SHARD_LINES, PART_LINES = 400_000, 100_000
 _BLANKS = " \t\n\x0b\x0c\r"
 
 FILTERS = "shard long, filter binary"
@@ -67,7 +69,7 @@ class LineIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int = 16) -> LineIndex:
-        """``shards`` should leave each shard's shared lines small enough for one task."""
+        """``shards`` is where it starts; they double as the references grow."""
         return cls(spark.createDataFrame([], "key binary, doc_id long"),
                    spark.createDataFrame([], "shard long, key binary, last_doc long"),
                    spark.createDataFrame([], FILTERS), shards)
@@ -82,14 +84,19 @@ class LineIndex:
 
     def _with(self, references: DataFrame) -> LineIndex:
         references = stored(references, "line-references")
+        count, shards = references.count(), self.shards
+        while count > shards * SHARD_LINES:
+            shards *= 2
+        # Other shards need new filters.
+        old = self if shards == self.shards else LineIndex.empty(references.sparkSession, shards)
         shared = stored(references.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last_doc"))
                         .where(F.col("n") >= MIN_DOCUMENTS)
-                        .select(F.pmod(F.xxhash64("key"), F.lit(self.shards)).alias("shard"), "key", "last_doc"),
+                        .select(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"), "key", "last_doc"),
                         "shared-lines")
-        before, now = (t.select("shard", "key", F.lit(True).alias(name)) for t, name in ((self.shared, "old"), (shared, "new")))
+        before, now = (t.select("shard", "key", F.lit(True).alias(name)) for t, name in ((old.shared, "old"), (shared, "new")))
         changes = before.join(now, ["shard", "key"], "full")
-        filters = self.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update_filter, FILTERS)
-        return LineIndex(references, shared, stored(filters, "line-filters"), self.shards)
+        filters = old.filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(_update_filter, FILTERS)
+        return LineIndex(references, shared, stored(filters, "line-filters"), shards)
 
     def drop_shared(self, docs: DataFrame, held: DataFrame | None = None) -> DataFrame:
         """``docs`` without shared lines, with ``n_lines`` (before) and ``n_dropped``.
@@ -98,10 +105,13 @@ class LineIndex:
         Columns of the same names are replaced.  ``held`` may give the
         documents' references if they are known already.
         """
-        held = held_lines(docs) if held is None else held
-        parted = held.withColumns({"shard": F.pmod(F.xxhash64("key"), F.lit(self.shards)),
-                                   "part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))})
-        copies = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+        held = stored(held_lines(docs), "held-lines") if held is None else held
+        sharded = held.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(self.shards)))
+        parts = F.broadcast(sharded.groupBy("shard").agg(
+            F.greatest(F.lit(PARTS).cast("long"), F.ceil(F.count("*") / PART_LINES)).alias("parts")))
+        parted = sharded.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts")
+        copies = (self.filters.join(parts, "shard")
+                  .select("shard", "filter", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
         likely = (copies.groupBy("shard", "part").cogroup(parted.groupBy("shard", "part"))
                   .applyInPandas(_pass_filter, "key binary, doc_id long"))
         dropped = (likely.join(self.shared, "key").where("doc_id < last_doc")
