@@ -16,6 +16,8 @@ counted delay in seconds, ``M`` = the margin, ``C = H + D + M`` the cutoff.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,17 +43,14 @@ def is_delayed(delay_text: Column | None = None) -> Column:
     return ~d.isin("", "0", " ")
 
 
-def event_flags(events: DataFrame, settings: Settings = DEFAULT, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per event: the cycle's counted delay ``D`` and cutoff ``C``, and the flags
-    that mark where a platform run, a shown-platform run and a delay run start.
+# A column is only a description until it is used, and describing the indicators takes thousands of calls
+# into the JVM.  So each set of columns is made once and serves every plan.
 
-    ``run_no`` numbers the runs of non-empty platforms before the cutoff; it is
-    only meaningful on rows with ``in_run``.  ``extra_keys`` are grouping
-    columns placed before the cycle key (for example the run period when
-    several periods are computed in one plan).
-    """
-    t, H = F.col("updated_s"), F.col("scheduled_s")
-    w = Window.partitionBy(*extra_keys, *CYCLE_KEY).orderBy(*ORDER_FIELDS)
+@lru_cache
+def _flag_columns(margin_s: int, keys: tuple[str, ...]) -> tuple[list[Column], Column, list[Column], Column]:
+    """Columns that :func:`event_flags` adds, in the four steps that build on each other."""
+    t, H, p = F.col("updated_s"), F.col("scheduled_s"), F.col("platform")
+    w = Window.partitionBy(*keys).orderBy(*ORDER_FIELDS)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     delayed = is_delayed()
@@ -59,44 +58,49 @@ def event_flags(events: DataFrame, settings: Settings = DEFAULT, extra_keys: tup
 
     # Frames are ordered by the event order, so "the last event that satisfies
     # p" is last(when(p, x), ignorenulls) over the whole frame.
-    stage1 = events.select(
-        *events.columns,
+    seen = [
         F.row_number().over(w).alias("rn"),
         F.coalesce(F.last(F.when(t <= H, delayed), ignorenulls=True).over(whole), F.lit(False)).alias("gate_open"),
         F.last(F.when(delayed, minutes), ignorenulls=True).over(whole).alias("_last_delay_min"),
         F.lag("platform").over(w).alias("_prev_platform"),
-        F.last(F.when(F.col("platform") != "", F.col("platform")), ignorenulls=True).over(before).alias("_prev_shown"),
+        F.last(F.when(p != "", p), ignorenulls=True).over(before).alias("_prev_shown"),
         F.last(F.when(delayed, F.col("delay_text")), ignorenulls=True).over(before).alias("_prev_delay"),
-    )
-    D = F.when(F.col("gate_open"), 60 * F.coalesce(F.col("_last_delay_min"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    stage2 = stage1.withColumn("delay_s", D).withColumn("cutoff_s", H + F.col("delay_s") + settings.margin_s)
+    ]
+    delay = F.when(F.col("gate_open"), 60 * F.coalesce(F.col("_last_delay_min"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
     in_cut = t < F.col("cutoff_s")
-    p = F.col("platform")
-    stage3 = stage2.select(
-        *[c for c in stage2.columns if not c.startswith("_")],
+    starts = [
+        (H + F.col("delay_s") + margin_s).alias("cutoff_s"),
         (in_cut & (F.col("_prev_platform").isNull() | (p != F.col("_prev_platform")))).alias("platform_start"),
         (in_cut & (p != "")).alias("in_run"),
         (in_cut & (p != "") & (F.col("_prev_shown").isNull() | (p != F.col("_prev_shown")))).alias("run_start"),
         (delayed & (F.col("_prev_delay").isNull() | (F.col("delay_text") != F.col("_prev_delay")))).alias("delay_start"),
         delayed.alias("delayed"),
-    )
+    ]
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return stage3.withColumn("run_no", F.sum(F.col("run_start").cast("int")).over(running).cast("int"))
+    return seen, delay, starts, F.sum(F.col("run_start").cast("int")).over(running).cast("int")
 
 
-def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int | Column | None = None,
-                extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per cycle with every indicator, the verdict and the first
-    ``MAX_CHANGES + 1`` platform runs (``run_platform_k``, ``run_visible_k``).
+def event_flags(events: DataFrame, settings: Settings = DEFAULT, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per event: the cycle's counted delay ``D`` and cutoff ``C``, and the flags
+    that mark where a platform run, a shown-platform run and a delay run start.
 
-    ``events`` are distinct clean events (see ``dedup_events``).
+    ``run_no`` numbers the runs of non-empty platforms before the cutoff; it is
+    only meaningful on rows with ``in_run``.  ``extra_keys`` are grouping
+    columns placed before the cycle key (for example the run period when
+    several periods are computed in one plan).
     """
-    flags = event_flags(events, settings, extra_keys)
-    t, H = F.col("updated_s"), F.col("scheduled_s")
+    seen, delay, (cutoff, *starts), run_no = _flag_columns(settings.margin_s, (*extra_keys, *CYCLE_KEY))
+    kept = [*events.columns, "rn", "gate_open", "delay_s", "cutoff_s"]
+    return (events.select("*", *seen).withColumn("delay_s", delay).select("*", cutoff)
+            .select(*kept, *starts).withColumn("run_no", run_no))
+
+
+@lru_cache
+def _fact_aggregates(margin_s: int) -> list[Column]:
+    """What :func:`cycle_facts` keeps of a cycle's flagged events."""
+    t, H, p = F.col("updated_s"), F.col("scheduled_s"), F.col("platform")
     # position of the event in the cycle order: an int key for first/last
     ordk = F.col("rn")
-    p = F.col("platform")
-    M = settings.margin_s
     aggs = [
         F.max("delay_s").alias("delay_s"),
         F.max("gate_open").alias("gate_open"),
@@ -110,7 +114,7 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
         F.max(F.when(p != "", t)).alias("_last_platform_t"),
         F.max((p != "").cast("int")).alias("_has_platform"),
         F.max((t <= F.col("cutoff_s")).cast("int")).alias("_any_in_time"),
-        F.max_by(p, F.when(t <= H + M, ordk)).alias("_platform_at_departure"),
+        F.max_by(p, F.when(t <= H + margin_s, ordk)).alias("_platform_at_departure"),
         F.max(F.when(F.col("in_run"), F.col("run_no"))).alias("n_runs"),
         F.count(F.lit(1)).alias("n_events"),
     ]
@@ -118,25 +122,30 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
         in_k = F.col("in_run") & (F.col("run_no") == k)
         aggs.append(F.max(F.when(in_k, p)).alias(f"run_platform_{k}"))
         aggs.append(F.max(F.when(in_k, (F.col("platform_attr") != "I").cast("int"))).alias(f"run_visible_{k}"))
-    if isinstance(process_s, Column):
-        aggs.append(F.max(process_s).alias("_process_s"))
-    g = flags.groupBy(*extra_keys, *CYCLE_KEY).agg(*aggs)
+    return aggs
+
 
+@lru_cache
+def _fact_columns() -> tuple[Column, Column, list[Column]]:
+    """Train status, verdict and the other columns of a cycle, from its aggregates."""
+    H = F.col("scheduled_s")
     status = (F.when(F.col("_has_ind") == 1, F.lit("IND"))
               .when(F.col("_has_sup") == 1, F.lit("SUP")))
-    g = g.withColumn("train_status", status)
     not_sup = F.col("train_status").isNull() | (F.col("train_status") != "SUP")
     normal = (F.col("_has_platform") == 1) & (F.col("_any_in_time") == 1) & not_sup
     no_dep_platform = F.col("_platform_at_departure").isNull() | (F.col("_platform_at_departure") == "")
+
+    def judged(valid: bool, reason: str) -> Column:
+        return F.struct(F.lit(valid).alias("v"), F.lit(reason).alias("r"))
+
     verdict = (
-        F.when(normal & no_dep_platform, F.struct(F.lit(False).alias("v"), F.lit(REASON_NO_PLATFORM_AT_DEPARTURE).alias("r")))
-        .when(normal, F.struct(F.lit(True).alias("v"), F.lit(REASON_VALID).alias("r")))
-        .when(F.col("train_status") == "SUP", F.struct(F.lit(True).alias("v"), F.lit(REASON_CANCELLED).alias("r")))
-        .when(F.col("train_status") == "IND", F.struct(F.lit(True).alias("v"), F.lit(REASON_INDEFINITE).alias("r")))
-        .when(F.col("_has_platform") == 0, F.struct(F.lit(False).alias("v"), F.lit(REASON_NO_PLATFORM).alias("r")))
-        .otherwise(F.struct(F.lit(False).alias("v"), F.lit(REASON_AFTER_DEPARTURE).alias("r")))
+        F.when(normal & no_dep_platform, judged(False, REASON_NO_PLATFORM_AT_DEPARTURE))
+        .when(normal, judged(True, REASON_VALID))
+        .when(F.col("train_status") == "SUP", judged(True, REASON_CANCELLED))
+        .when(F.col("train_status") == "IND", judged(True, REASON_INDEFINITE))
+        .when(F.col("_has_platform") == 0, judged(False, REASON_NO_PLATFORM))
+        .otherwise(judged(False, REASON_AFTER_DEPARTURE))
     )
-    g = g.withColumn("_verdict", verdict)
     no_first = F.col("_verdict.v") & F.col("first_shown_s").isNull()
     is_valid = F.when(no_first, F.lit(False)).otherwise(F.col("_verdict.v"))
     reason = F.when(no_first, F.lit(REASON_NO_FIRST_DISPLAY)).otherwise(F.col("_verdict.r"))
@@ -147,40 +156,56 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
         frm, to, vis = F.col(f"run_platform_{n}"), F.col(f"run_platform_{n + 1}"), F.col(f"run_visible_{n + 1}")
         label = F.concat(frm, F.lit("-"), to, F.when(vis > 0, F.lit("-Affiche")).otherwise(F.lit("-Non_Affiche")))
         changes.append(F.when(to.isNotNull(), label).alias(f"change_{n}"))
-
-    if isinstance(process_s, Column):
-        process = F.col("_process_s").cast("bigint")
-    elif process_s is not None:
-        process = F.lit(process_s).cast("bigint")
-    else:
-        process = F.lit(None).cast("bigint")
-    return g.select(
-        *extra_keys,
-        *CYCLE_KEY,
+    return status, verdict, [
         cycle_id().alias("cycle_id"),
         F.col("_first.endpoint").alias("endpoint"),
         F.col("_first.train_type").alias("train_type"),
         F.col("_first.status").alias("first_status"),
-        "train_status",
-        "first_shown_s",
+        F.col("train_status"),
+        F.col("first_shown_s"),
         (H - F.col("first_shown_s")).alias("lead_scheduled_s"),
-        "delay_s",
-        "gate_open",
+        F.col("delay_s"),
+        F.col("gate_open"),
         (H + F.col("delay_s") - F.col("first_shown_s")).alias("lead_actual_s"),
         delay_first.alias("delay_first_shown_s"),
         (H + F.col("delay_s") - delay_first).alias("delay_notice_s"),
-        "status_first_shown_s",
+        F.col("status_first_shown_s"),
         (H - F.col("status_first_shown_s")).alias("status_notice_s"),
-        "last_platform",
+        F.col("last_platform"),
         *changes,
         F.when(not_sup, F.col("_last_platform_t")).alias("last_shown_s"),
         is_valid.alias("is_valid"),
         reason.alias("reason"),
+    ]
+
+
+def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int | Column | None = None,
+                extra_keys: tuple[str, ...] = (), also: dict[str, Column] | None = None) -> DataFrame:
+    """One row per cycle with every indicator, the verdict and the first
+    ``MAX_CHANGES + 1`` platform runs (``run_platform_k``, ``run_visible_k``).
+
+    ``events`` are distinct clean events (see ``dedup_events``).  ``also``
+    names further aggregates over the columns of :func:`event_flags`, computed
+    in the same pass.
+    """
+    aggs = _fact_aggregates(settings.margin_s) + [column.alias(name) for name, column in (also or {}).items()]
+    if isinstance(process_s, Column):
+        aggs.append(F.max(process_s).alias("_process_s"))
+        process = F.col("_process_s").cast("bigint")
+    else:
+        process = F.lit(process_s).cast("bigint")
+    status, verdict, columns = _fact_columns()
+    g = event_flags(events, settings, extra_keys).groupBy(*extra_keys, *CYCLE_KEY).agg(*aggs)
+    return g.withColumn("train_status", status).withColumn("_verdict", verdict).select(
+        *extra_keys,
+        *CYCLE_KEY,
+        *columns,
         process.alias("process_s"),
         "n_runs",
         "n_events",
-        *[F.col(f"run_platform_{k}") for k in range(1, MAX_CHANGES + 2)],
-        *[F.col(f"run_visible_{k}") for k in range(1, MAX_CHANGES + 2)],
+        *[f"run_platform_{k}" for k in range(1, MAX_CHANGES + 2)],
+        *[f"run_visible_{k}" for k in range(1, MAX_CHANGES + 2)],
+        *(also or {}),
     )
 
 

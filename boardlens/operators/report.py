@@ -7,6 +7,8 @@ codegen stage as the join.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +84,7 @@ def calendar_columns(settings: Settings = DEFAULT) -> dict[str, Column]:
     }
 
 
+@lru_cache
 def report_columns(settings: Settings = DEFAULT) -> list[Column]:
     """The 62 report columns over enriched cycle facts, in published order."""
     z = settings.zone

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from boardlens.functions import durations as du
 from boardlens.functions import timefmt as tf
-from boardlens.operators import analytics, cleaning, cycles, indicators, landing_ops, report, stations
+from boardlens.operators import analytics, cleaning, cycles, indicators, landing_ops, report, service, stations
 from boardlens.settings import DEFAULT, Settings
-from boardlens.sources.tables import read_board_lines, read_station_rows, read_table
+from boardlens.sources.tables import raw_board_lines, read_board_lines, read_station_rows, read_table, stream_table
 
 # Default process time of the indicator record: local 2024-03-29 00:00.
 DEFAULT_PROCESS_S = 1711666800
@@ -382,6 +382,33 @@ def distinct_trains_approx(spark: SparkSession, root: str) -> DataFrame:
     return analytics.distinct_trains_approx(_valid(spark, root))
 
 
+def through_train_boards(spark: SparkSession, root: str) -> DataFrame:
+    """Each through train's arrival and departure at a station, and whether both boards agreed."""
+    return service.through_train_boards(_facts(spark, root))
+
+
+def delay_announcement_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the delay shown 45 to 15 minutes ahead matched the final one, per station and board."""
+    valid = cleaning.lines_by_cycle(_lines(spark, root))
+    return service.delay_announcement_accuracy(valid)
+
+
+def network_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly display quality by agency and segment, with agency subtotals and the network total."""
+    return service.network_scorecard(_facts(spark, root), _clean_stations(spark, root))
+
+
+def stream_platform_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for trains due within 20 minutes without a platform, from the board lines read as a stream."""
+    from boardlens.plans.workspace import fresh_path
+    from boardlens.streaming import streams
+
+    base = fresh_path(spark, "platform-alerts")
+    lines = raw_board_lines(stream_table(spark, root, "board_events"))
+    streams.run_platform_alerts(lines, f"{base}/log", f"{base}/_checkpoint")
+    return streams.platform_alerts(spark, f"{base}/log")
+
+
 def file_time_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per hourly file, valid lines whose refresh time lies outside the file's hour."""
     return landing_ops.file_time_drift(cleaning.validate_fields(_lines(spark, root)))
@@ -404,6 +431,11 @@ def missing_hour_files(spark: SparkSession, root: str) -> DataFrame:
     return landing_ops.missing_hour_files(read_table(spark, root, "landing_files"))
 
 
+def request_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each accepted request's files had landed when it was made, and when it can run."""
+    return landing_ops.request_readiness(read_table(spark, root, "run_requests"), read_table(spark, root, "landing_files"))
+
+
 def run_request_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """Run requests turned into validated job calls or refusal reasons."""
     return landing_ops.run_request_dispatch(read_table(spark, root, "run_requests"))

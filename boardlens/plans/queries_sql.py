@@ -719,3 +719,79 @@ WHERE k.is_valid
 """)
 
 UNION_BOARDS_SQL = QUALITY_REPORT_SQL
+
+THROUGH_TRAIN_BOARDS_SQL = _q("""
+SELECT d.station, d.train_no, d.scheduled_s AS departure_s, a.scheduled_s AS arrival_s,
+       a.last_platform AS arrival_platform, d.last_platform AS departure_platform,
+       a.last_platform = d.last_platform AS same_platform,
+       a.delay_s AS arrival_delay_s, d.delay_s AS departure_delay_s, a.delay_s = d.delay_s AS same_delay
+FROM kpis d JOIN kpis a ON a.station = d.station AND a.train_no = d.train_no AND a.board = 'TGA' AND d.board = 'TGD'
+  AND a.scheduled_s BETWEEN d.scheduled_s - 3600 AND d.scheduled_s
+QUALIFY row_number() OVER (PARTITION BY d.station, d.train_no, d.scheduled_s ORDER BY a.scheduled_s DESC) = 1
+""")
+
+DELAY_ANNOUNCEMENT_ACCURACY_SQL = _q(f"""
+, moments AS (SELECT unnest([45, 30, 20, 15]) AS minutes_before),
+states AS (
+  SELECT r.station, r.board, r.train_no, r.scheduled_s, minutes_before,
+         arg_max(CASE WHEN delayed THEN 60 * coalesce(TRY_CAST(delay_text AS BIGINT), 0) ELSE 0 END, rn) AS shown
+  FROM rk r, moments WHERE updated_s <= r.scheduled_s - 60 * minutes_before GROUP BY ALL
+)
+SELECT station, board, minutes_before, count(*) AS n_cycles, count(*) FILTER (shown = delay_s) AS n_exact,
+       count(*) FILTER (shown < delay_s) AS n_under, count(*) FILTER (shown > delay_s) AS n_over,
+       avg(abs(delay_s - shown)) AS mean_abs_error_s
+FROM states JOIN kpis USING ({_K}) WHERE is_valid GROUP BY ALL
+""")
+
+NETWORK_SCORECARD_SQL = _q(f"""
+, calls AS (
+  SELECT DISTINCT cycle_id, k.station, k.board, k.train_no, k.scheduled_s, s.agency AS agence, s.segment AS segmentation,
+    strftime({_local('k.scheduled_s')}, '%Y') AS annee, left(monthname({_local('k.scheduled_s')}), 3) AS mois,
+    {_target('lead_scheduled_s', 20)} = 1 AS target, delay_s <> 0 AS late, train_status = 'SUP' AS cancelled,
+    coalesce(shown_1 OR shown_2 OR shown_3 OR shown_4, false) AS changed
+  FROM kpis k JOIN stclean s ON k.station = s.tvs WHERE is_valid
+), once AS (
+  SELECT DISTINCT 'segment' AS level, * FROM calls
+  UNION ALL SELECT DISTINCT 'agency', * REPLACE (NULL AS segmentation) FROM calls
+  UNION ALL SELECT DISTINCT 'network', * REPLACE (NULL AS agence, NULL AS segmentation) FROM calls
+)
+SELECT annee, mois, level, agence, segmentation, count(*) AS n_trains, count(*) FILTER (target) AS n_target,
+       count(*) FILTER (target) / count(*) AS rate_target, count(*) FILTER (late) AS n_delayed,
+       count(*) FILTER (changed) AS n_changed, count(*) FILTER (cancelled) AS n_cancelled
+FROM once GROUP BY ALL
+""")
+
+STREAM_PLATFORM_ALERTS_SQL = _q(f"""
+, alerts AS (
+  SELECT {_K}, min(updated_s) AS first_alert_s FROM ev
+  WHERE platform = '' AND status <> 'SUP' AND updated_s >= scheduled_s - 1200 AND updated_s < scheduled_s GROUP BY ALL
+)
+SELECT {_K}, first_alert_s, min(updated_s) FILTER (platform <> '' AND updated_s > first_alert_s) AS resolved_s
+FROM ev JOIN alerts USING ({_K}) GROUP BY ALL
+""")
+
+REQUEST_READINESS_SQL = f"""
+WITH asked AS ({RUN_REQUEST_DISPATCH_SQL}),
+calls AS (
+  SELECT request_id, job, requested_at, timezone('{ZONE}', period_start) AS first_hour,
+         timezone('{ZONE}', period_end - INTERVAL 1 SECOND) AS last_second
+  FROM asked JOIN run_requests USING (request_id, job) WHERE accepted
+), hours AS (
+  SELECT request_id, job, requested_at, unnest(generate_series(date_trunc('day', first_hour), first_hour, INTERVAL 1 HOUR)) AS slot
+  FROM calls WHERE job = 'hourly'
+), days AS (
+  SELECT request_id, job, requested_at, unnest(generate_series(date_trunc('day', first_hour), last_second, INTERVAL 1 DAY)) AS slot
+  FROM calls WHERE job <> 'hourly'
+), needed AS (
+  SELECT request_id, job, requested_at, strftime(slot, '%Y%m%d') || '/' || board || '-' || strftime(slot, '%Y%m%d_%H') || '.csv' AS landing_file
+  FROM hours, (VALUES ('TGA'), ('TGD')) boards(board) WHERE timezone('{ZONE}', timezone('{ZONE}', slot)) = slot
+  UNION ALL
+  SELECT request_id, job, requested_at, strftime(slot, '%Y%m%d') || '/' || board || '-' || strftime(slot, '%Y%m%d') || '.csv'
+  FROM days, (VALUES ('TGA'), ('TGD')) boards(board)
+), landed AS (SELECT landing_file, min(landed_at) AS first_at FROM landing_files GROUP BY ALL)
+SELECT request_id, job, requested_at, CAST(count(*) AS INTEGER) AS n_files,
+       CAST(count(*) FILTER (first_at IS NULL OR first_at > requested_at) AS INTEGER) AS n_absent,
+       CASE WHEN count(*) = count(first_at) THEN max(first_at) END AS ready_at,
+       coalesce(list_sort(list(landing_file) FILTER (first_at IS NULL)), []) AS never_landed
+FROM needed LEFT JOIN landed USING (landing_file) GROUP BY ALL
+"""

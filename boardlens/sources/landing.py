@@ -26,6 +26,10 @@ BOARDS = ("TGA", "TGD")
 class LandingFileMissing(FileNotFoundError):
     """A landing file needed by a run does not exist."""
 
+    def __init__(self, message: str, file: str | None = None) -> None:
+        super().__init__(message)
+        self.file = file
+
 
 def hour_file(board: str, period: str) -> str:
     """Relative path of the hourly file of ``board`` for ``yyyyMMdd_HH``."""
@@ -126,7 +130,7 @@ def read_landing_files(spark: SparkSession, root: str, rel_paths: list[str],
             if "PATH_NOT_FOUND" in text or "does not exist" in text:
                 absent = [p for p in rel_paths if p in text]
                 name = absent[0] if absent else text
-                raise LandingFileMissing(f"landing file missing: {name}") from exc
+                raise LandingFileMissing(f"landing file missing: {name}", absent[0] if absent else None) from exc
             raise
     return _named(df)
 

@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table's rows as a stream that also sees files added later.
+
+    The path is a pattern because a stream takes a table of one file only from a pattern.
+    """
+    return spark.readStream.schema(read_table(spark, root, name).schema).parquet(f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
+
+
 def board_of(landing_file) -> F.Column:
     """The three letters after the first '/' of a landing path (``TGA``/``TGD``)."""
     lf = F.col(landing_file) if isinstance(landing_file, str) else landing_file

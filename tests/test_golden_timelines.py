@@ -1,86 +1,50 @@
-"""Indicator values of short timelines, worked out by hand.  Times are offsets
-from the scheduled time H; trains and platforms are made up for the tests."""
+"""One rule per timeline, at the limits where it changes.  Times are offsets
+from the scheduled time; trains and platforms are made up for the tests."""
 
 import pytest
 
-from boardlens.functions import durations as du
-from boardlens.operators import indicators, report
+from boardlens.operators import indicators
 from timelines import H0, events_df, parse
 
-CASES = {
-    "raised": "-3600..-3000 _*; -1500..-1200 _* +5; -900..-300 7 +15; 60..900 7 +15; 960 7 ARR",
-    "announced_too_late": "-1200..-600 3; 120..300 3 +10",
-    "hidden_then_shown": "-1800 A*; -1500..-1400 B*; -1200 2; -900 M; -600..-60 N",
-    "second_platform": "-1700..-900 A; -500..-60 B",
-    "shown_twice": "-6000..-5000 C; -4000 D; -1300 _*; -1250..-100 C",
-    "short_notice": "-780..300 5",
-    "cancelled": "-900 _*; -700..-200 4; -80 4 SUP; 30..200 4",
-    "never_shown": "-700..800 _",
-    "taken_away": "-700..-400 _; -100 A; 200..900 _",
-    "only_afterwards": "30000..40000 1",
-    "tied": "-900 _; -900 A; -300 _; -300 A +5; 500 _; 500 A",
+VALID, SUP, IND = "ValidCycle", "train avec état SUP", "train avec état IND"
+
+#: Timeline and what it must give; names that end in ``_s`` are offsets, but for durations.
+RULES = {
+    "delay withdrawn a second before the scheduled time": ("-2400 3 +20; -1 3", {"gate_open": False, "delay_s": 0}),
+    "delay withdrawn a second after it": ("-2400 3 +20; 1 3", {"gate_open": True, "delay_s": 1200}),
+    "the latest delay counts, not the largest": ("-3000 3 +40; -2000 3 +25; 500 3 +10", {"delay_s": 600}),
+    "a delay that sinks again has its own start": ("-2700 3 +10; -2100 3 +15; -1800 3 +10; -1500 3 +10", {"delay_first_shown_s": -1800}),
+    "no delay display without a delay at the scheduled time": ("-2700 3 +10; -60 3", {"delay_first_shown_s": None}),
+    "display ends ten minutes after the scheduled time": ("-2700 12; 599 14; 600 15", {"first_shown_s": 599, "last_platform": "15"}),
+    "a delay moves that end": ("-2700 12 +10; 1199 14 +10; 1200 15 +10", {"first_shown_s": 1199}),
+    "a platform taken away starts a display of none": ("-2700 12; -900 _; -600 _", {"first_shown_s": -900}),
+    "hidden lines belong to the display": ("-2700 12*; -900 12", {"first_shown_s": -2700}),
+    "a change is shown if one of its lines is": ("-4000 E; -3000 F*; -2900 F*; -2000 G*; -1900 G",
+                                                 {"change_1": "E-F-Non_Affiche", "change_2": "F-G-Affiche", "change_3": None}),
+    "the fifth change is left out": ("-3000 1; -2500 2; -2000 3; -1500 4; -1000 5; -500 6", {"n_runs": 6, "change_4": "4-5-Affiche"}),
+    "only the margin's last line decides on the platform": ("-2000 8; 600 _", {"reason": "PasDeVoieAuMomentDepart"}),
+    "a later line does not": ("-2000 8; 601 _", {"reason": VALID}),
+    "a train that first appears after the cutoff": ("601 8", {"reason": "EventApresDepart", "first_shown_s": None}),
+    "never a platform": ("-5 _; 5 _", {"reason": "VoieManquante", "last_platform": None}),
+    "a cancelled train needs no platform": ("-1800 _; -300 _ SUP", {"reason": SUP, "status_first_shown_s": -300, "last_shown_s": None}),
+    "cancelled when nothing is displayed any more": ("700 _ SUP", {"reason": "pasPremierAffichage"}),
+    "a suspended train without platform": ("-1800 _ IND; -60 _", {"reason": IND, "train_status": "IND"}),
+    "a suspended train with a platform is judged like any": ("-1800 8 IND; -60 8", {"reason": VALID, "last_shown_s": -60}),
+    "arrival is no status to announce": ("-600 8; 30 8 ARR", {"status_first_shown_s": None, "train_status": None}),
+    "at equal times the platform comes last": ("-800 _; -800 9", {"first_shown_s": -800, "last_platform": "9", "reason": VALID}),
 }
+DURATIONS = ("delay_s",)
 
 
 @pytest.fixture(scope="module")
-def facts_df(spark):
-    rows = [row for name, timeline in CASES.items() for row in parse(timeline, train_no=name)]
-    return indicators.cycle_facts(events_df(spark, rows), process_s=H0).cache()
+def facts(spark):
+    rows = [row for rule, (timeline, _) in RULES.items() for row in parse(timeline, train_no=rule)]
+    return {r["train_no"]: r for r in indicators.cycle_facts(events_df(spark, rows)).collect()}
 
 
-@pytest.fixture(scope="module")
-def facts(facts_df):
-    return {r["train_no"]: r for r in facts_df.collect()}
-
-
-def off(v):
-    return None if v is None else v - H0
-
-
-def test_a_raised_delay_counts_from_its_last_value(facts):
-    assert facts["raised"]["delay_s"] == 900
-    assert off(facts["raised"]["delay_first_shown_s"]) == -900
-
-
-def test_a_delay_announced_after_departure_time_does_not_count(facts):
-    late = facts["announced_too_late"]
-    assert (late["delay_s"], late["delay_first_shown_s"], late["gate_open"]) == (0, None, False)
-
-
-def test_platform_changes(facts, facts_df):
-    row = facts["hidden_then_shown"]
-    assert [row[f"change_{n}"] for n in range(1, 5)] == [
-        "A-B-Non_Affiche", "B-2-Affiche", "2-M-Affiche", "M-N-Affiche"]
-    assert row["n_runs"] == 5
-    counts = report.change_summary(facts_df.where("train_no = 'hidden_then_shown'")).first()
-    assert (counts.n_changes, counts.n_shown, counts.n_hidden) == (4, 3, 1)
-
-
-def test_first_and_last_display(facts):
-    assert off(facts["second_platform"]["first_shown_s"]) == -500
-    assert off(facts["second_platform"]["last_shown_s"]) == -60
-    assert facts["shown_twice"]["lead_scheduled_s"] == 1250
-
-
-def test_thirteen_minutes_miss_the_target_of_twenty(facts_df):
-    row = facts_df.where("train_no = 'short_notice'").select(
-        du.display_target(du.round_minutes("lead_scheduled_s"), 20).alias("hit")).first()
-    assert row.hit == 0
-
-
-def test_cancelled_train(facts):
-    row = facts["cancelled"]
-    assert (row["train_status"], off(row["status_first_shown_s"]), row["status_notice_s"]) == ("SUP", -80, 80)
-    assert row["last_shown_s"] is None
-
-
-@pytest.mark.parametrize("name, reason", [
-    ("never_shown", "VoieManquante"), ("taken_away", "PasDeVoieAuMomentDepart"),
-    ("only_afterwards", "EventApresDepart"), ("tied", "ValidCycle"), ("second_platform", "ValidCycle")])
-def test_verdicts(facts, name, reason):
-    assert (facts[name]["is_valid"], facts[name]["reason"]) == (reason == "ValidCycle", reason)
-
-
-def test_at_equal_times_a_platform_comes_last(facts):
-    assert off(facts["tied"]["first_shown_s"]) == 500
-    assert facts["tied"]["delay_s"] == 300
+@pytest.mark.parametrize("rule", RULES)
+def test_rule(facts, rule):
+    expected = {name: value + H0 if name.endswith("_s") and name not in DURATIONS and value is not None else value
+                for name, value in RULES[rule][1].items()}
+    assert {name: facts[rule][name] for name in expected} == expected
+    assert facts[rule]["is_valid"] == (facts[rule]["reason"] in (VALID, SUP, IND))

@@ -1,6 +1,6 @@
 """Small event tables for tests, written in a compact timeline notation.
 
-``"-776..-436 _; -105 A*; 241 4 +5 SUP"``: stretches separated by ';', each
+``"-900..-600 _; -300 7*; 60 7 +5 SUP"``: stretches separated by ';', each
 one or two offsets from the scheduled time (the two end events of the
 stretch), a platform (``_`` for none, a trailing ``*`` for hidden), an
 optional ``+n`` minute delay and an optional status.
