@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.llm import (
+    decontamination,
     licenses,
     line_dedup,
     mixing,
@@ -16,8 +17,10 @@ from boardlens.llm import (
     personal_data,
     quality_rules,
     quality_votes,
+    ranked_search,
     sentence_pieces,
     sharding,
+    whitening,
 )
 from boardlens.llm.tables import documents, stored
 from boardlens.sources.tables import read_table
@@ -101,3 +104,21 @@ def default_model() -> str:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every line of a document that states a licence, with the licence family."""
     return licenses.find_licences(documents(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the benchmark's items each document repeats, and which."""
+    found = decontamination.find_leaks(documents(spark, root), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, root), read_table(spark, root, "benchmark"), 10)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their four main components, with unit variance."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", nearest.scaled(F.col("embedding"), 256).alias("vector"))
+    return whitening.whiten(vectors, 4)

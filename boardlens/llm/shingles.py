@@ -30,13 +30,17 @@ def _powers_for(length: int) -> list[np.ndarray]:
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash per word, words being what ASCII white space separates."""
     data = np.frombuffer((text or "").encode(), np.uint8)
-    inside = (data != 32) & ((data < 9) | (data > 13))
-    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1]))) if len(data) else data
+    return hash_runs(data, (data != 32) & ((data < 9) | (data > 13)))[0]
+
+
+def hash_runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per unbroken run of bytes that are ``inside``, and where each run starts."""
+    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1]))) if len(data) else np.empty(0, np.int64)
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts
     powers, inverse = _powers_for(len(data))
     values = (data.astype(np.uint64) + np.uint64(1)) * inside * powers[:len(data)]
-    return mix(np.add.reduceat(values, starts) * inverse[starts])
+    return mix(np.add.reduceat(values, starts) * inverse[starts]), starts
 
 
 def shingles(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
