@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                    .where("high != low").distinct(), "links")
     state = _state(links)
-    while True:
+    while state[0]:
         both = links.union(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
         large = both.where("low > high").join(_smallest(both), "high").select(F.col("low").alias("high"), F.col("to").alias("low"))
         lowest = _smallest(large)
@@ -27,8 +27,8 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.where("high != low").distinct(), "links")
         before, state = state, _state(links)
         if before == state:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root")).union(
-                links.select("low", "low").distinct())
+            break
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root")).union(links.select("low", "low").distinct())
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:

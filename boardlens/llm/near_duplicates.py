@@ -11,15 +11,17 @@ time and only up to the moment when all components have one, which makes the
 cost depend on the signature more than on the text.
 
 Texts that agree in a whole band meet in a bucket.  There, all are compared
-with one leader first.  The overlap's complement is a distance, so a
-comparison with the leader also settles most other pairs: those that are left
-over are compared one by one, unless their texts are connected already.
+with one leader only.  That connects most near duplicates; texts that are still
+apart from others of their bucket meet again by their rarest shingles, one of
+which any two near duplicates share.  So texts that only have a common passage
+no longer meet, however many they are.  Again all are compared with a leader,
+a few times, and the pairs that no comparison has settled are compared one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,10 @@ WIDTH, SIMILAR = 5, 0.8
 #: Texts of an overlap of 0.8 miss each other in all bands once in 10,000 times.
 BANDS, BAND_ROWS = 30, 6
 BLOCK = 512
+#: Counters that tell rare shingles from common ones; shingles may share one.
+CELLS = 1 << 20
+#: Leaders that texts are compared with by their rarest shingles, before single pairs are.
+ROUNDS = 2
 _COLOUR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -121,11 +127,11 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with their ``similarity``."""
+def _near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that are near duplicates."""
     left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return stored(pairs.join(right, "b").join(left, "a").select("a", "b", _overlap("text_a", "text_b").alias("similarity")),
-                  "compared")
+    compared = pairs.join(right, "b").join(left, "a").select("a", "b", _overlap("text_a", "text_b").alias("similarity"))
+    return stored(compared, "compared").where(F.col("similarity") >= SIMILAR).select("a", "b")
 
 
 def _close_weights(a: str, b: str) -> Column:
@@ -154,31 +160,97 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "met-texts")
 
     with_leader = met.where((F.col("doc_id") != F.col("leader")) & _close_weights("weight", "leader_weight"))
-    compared = _compared(with_leader.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), texts)
-    links = compared.where(F.col("similarity") >= SIMILAR)
-    rest = _compared(_open_pairs(met, compared, components(links)), texts).where(F.col("similarity") >= SIMILAR)
+    links = _near(with_leader.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), texts)
+    links = links.union(_other_links(texts, met.where("doc_id != leader").select("bucket", "doc_id"), components(links)))
     same_id = bags.join(first_of, ["bag_1", "bag_2"]).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    roots = components(links.union(rest).select("a", "b").union(same_id))
+    roots = components(links.union(same_id))
     return (described.select("doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("root", "doc_id").alias("class_id")))
 
 
-def _open_pairs(met: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs within buckets that can still be near duplicates and aren't connected yet.
+def _tokens(text: str) -> np.ndarray:
+    """One hash per shingle and repetition, so that overlaps of bags are those of sets."""
+    hashes, counts = shingles(text, WIDTH)
+    starts = np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(hashes, counts) + (np.arange(len(starts)) - starts).astype(np.uint64) * _COLOUR)
 
-    A text near its leader can only be near a text that isn't farther from the
-    leader than both distances allow.
+
+def _cell(tokens: np.ndarray) -> np.ndarray:
+    return (tokens % np.uint64(CELLS)).astype(np.int64)
+
+
+def _count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(total, _cell(_tokens(text)), 1)
+    held = np.flatnonzero(total)
+    yield pd.DataFrame({"cell": held, "n": total[held]})
+
+
+def _rarest(common: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Gives each text's rarest tokens: so many that near duplicates share the first of all that they have in common.
+
+    ``rest`` counts the token and all that follow in the order of rarity.
     """
-    known = met.join(compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"),
-                                     (1 - F.col("similarity")).alias("far")), ["leader", "doc_id"], "left")
-    placed = (known.where("doc_id != leader").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", "weight", "far", F.coalesce("root", "doc_id").alias("root")))
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                tokens = _tokens(text)
+                held, weight = common[_cell(tokens)], len(tokens)
+                order = np.lexsort((tokens, held))[:weight - math.ceil(SIMILAR * weight - 1e-9) + 1]
+                shared = np.flatnonzero(held[order] > 1)  # nobody else has the others
+                yield pd.DataFrame({"bucket": tokens[order[shared]].astype(np.int64), "doc_id": doc_id, "weight": weight, "rest": weight - shared})
+
+    return rarest
+
+
+def _placed(rows: DataFrame, roots: list[DataFrame]) -> DataFrame:
+    """``rows`` with the ``root`` of each document, found through one table of components after the other."""
+    rows = rows.withColumn("root", F.col("doc_id"))
+    for moved in roots:
+        rows = (rows.join(moved.select(F.col("node").alias("root"), F.col("root").alias("_to")), "root", "left")
+                .withColumn("root", F.coalesce("_to", "root")).drop("_to"))
+    return rows
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """Rows of the buckets whose documents are not all connected."""
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2").select("bucket")
-    placed = stored(placed.join(mixed, "bucket"), "open")
-    near = 1 - SIMILAR
-    outside = placed.where(F.col("far").isNull() | (F.col("far") > near)).select(
-        "bucket", *[F.col(c).alias(f"{c}_1") for c in ("doc_id", "weight", "far", "root")])
-    pairs = outside.join(placed, "bucket").where(
-        (F.col("root") != F.col("root_1")) & _close_weights("weight", "weight_1")
-        & F.coalesce(F.abs(F.col("far") - F.col("far_1")) <= near + 1e-9, F.lit(True)))
-    return pairs.select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).distinct()
+    return placed.join(mixed, "bucket")
+
+
+def _other_links(texts: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Near duplicates within buckets that are not connected yet, apart from those of a leader."""
+    open_texts = stored(texts.join(_apart(_placed(met, [roots])).select("doc_id").distinct(), "doc_id", "left_semi"), "open-texts")
+    counts = open_texts.select("text").mapInPandas(_count_tokens, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells, common = counts.where("n > 1").toArrow(), np.ones(CELLS, np.int32)
+    common[cells["cell"].to_numpy()] = np.minimum(cells["n"].to_numpy(), 2**31 - 1)
+    groups = stored(open_texts.mapInPandas(_rarest(common), "bucket long, doc_id long, weight long, rest long"), "rarest")
+    found, known = [], [roots]
+    for _ in range(ROUNDS if not groups.isEmpty() else 0):
+        placed = _placed(groups, known)
+        leaders = (placed.groupBy("bucket").agg(F.min(F.struct("weight", "doc_id", "root")).alias("leader"),
+                                                F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2"))
+        # what a text has left to share must do for the lightest text at least
+        placed = stored(placed.join(leaders, "bucket").where(_enough(F.col("rest"), F.col("weight") + F.col("leader.weight"))), "led")
+        if placed.isEmpty():
+            break
+        new = _near(placed.where("root != leader.root").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), texts)
+        ends = [_placed(new.select(F.col(c).alias("doc_id"), "a", "b"), known).select("a", "b", F.col("root").alias(f"root_{c}")) for c in "ab"]
+        known.append(components(ends[0].join(ends[1], ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))))
+        found.append(new)
+        groups = placed.where("doc_id != leader.doc_id").select("bucket", "doc_id", "weight", "rest")
+    left = stored(_apart(_placed(groups, known)), "unsettled")
+    right = left.select("bucket", *[F.col(c).alias(f"{c}_1") for c in ("doc_id", "weight", "rest", "root")])
+    pairs = left.join(right, "bucket").where((F.col("doc_id") < F.col("doc_id_1")) & (F.col("root") != F.col("root_1"))
+                                             & _enough(F.least("rest", "rest_1"), F.col("weight") + F.col("weight_1")))
+    links = _near(pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_1").alias("b")).distinct(), texts)
+    for new in found:
+        links = links.union(new)
+    return links
+
+
+def _enough(shared: Column, weights: Column) -> Column:
+    """Whether so many shared shingles can make two texts of these weights near duplicates."""
+    return shared >= SIMILAR / (1 + SIMILAR) * weights - 1e-6
