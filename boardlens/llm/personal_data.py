@@ -53,9 +53,9 @@ _INTRODUCING = frozenset(
     "look looks looking looked me us him them it is are was be available found hosted located here online visit site website "
     "page pages download downloads documentation docs more details code source file line error exception only and or".split())
 _DISGUISE = re.compile(
-    r"(?P<at>\s*[(\[{<]\s*at\s*[)\]}>]\s*)"
+    r"(?P<at>[(\[{<]\s*at\s*[)\]}>]\s*)"
     r"|(?P<plain_at>(?<=[a-z0-9])\s+at\s+(?=[a-z0-9]))"
-    r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
+    r"|(?P<dot>[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))"
     rf"|(?P<plus>(?<![0-9]\s)\bplus\s+(?={_SPELLED}\b|[0-9]))"
     rf"|(?P<digits>\b(?:(?:[0-9][\s-]+)*{_SPELLED}(?:[\s-]+{_DIGIT})*|[0-9](?:[\s-]+[0-9]){{8,}})\b)"
     rf"|(?P<hidden>[{INVISIBLE}]+)"
@@ -78,7 +78,8 @@ def emails(text: str) -> Iterator[Span]:
 
 def ips(text: str) -> Iterator[Span]:
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        values = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(value) <= 3 and int(value) <= 255 for value in values):
             yield m.span()
 
 
@@ -141,10 +142,13 @@ class Normalised:
         for m in _DISGUISE.finditer(text):
             if m.lastgroup == "plain_at" and not _joins_address(text, m):
                 continue
-            parts += [text[at:m.start()], _plain(m)]
-            length += m.start() - at
+            start = m.start()
+            while start > at and m[0][0] in "([{<" and text[start - 1].isspace():  # the space before a bracket belongs to it
+                start -= 1
+            parts += [text[at:start], _plain(m)]
+            length += start - at
             self.starts += [length, length + len(parts[-1])]
-            self.sources += [m.start(), m.end()]
+            self.sources += [start, m.end()]
             length, at = length + len(parts[-1]), m.end()
         self.text = "".join([*parts, text[at:]])
 
