@@ -17,7 +17,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _powers: list[np.ndarray] = []
 
 
-def _powers_for(length: int) -> list[np.ndarray]:
+def powers_for(length: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64, for at least ``length`` places."""
     if not _powers or len(_powers[0]) < length:
         steps = [np.full(max(1 << 16, 2 * length), b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64))]
@@ -38,7 +38,7 @@ def hash_runs(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndar
     starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1]))) if len(data) else np.empty(0, np.int64)
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    powers, inverse = _powers_for(len(data))
+    powers, inverse = powers_for(len(data))
     values = (data.astype(np.uint64) + np.uint64(1)) * inside * powers[:len(data)]
     return mix(np.add.reduceat(values, starts) * inverse[starts]), starts
 
