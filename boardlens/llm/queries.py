@@ -91,10 +91,8 @@ def near_duplicates_of(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    encoded, decoded = sentence_pieces.codec(spark.sparkContext, model or default_model())
-    pieces = documents(spark, root).select("doc_id", "text", encoded("text").alias("pieces"))
-    return pieces.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                         decoded("pieces").eqNullSafe(F.col("text")).alias("restored"))
+    encoded = sentence_pieces.encode_texts(documents(spark, root).select("doc_id", "text"), model or default_model())
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
 
 
 def default_model() -> str:

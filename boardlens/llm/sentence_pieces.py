@@ -20,9 +20,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boardlens.llm.shingles import powers_for
 
@@ -30,7 +32,7 @@ MARK = "▁"
 #: Words, up to a length, that a worker remembers before it starts anew: about 20 MB.
 MOST_WORDS, LONGEST_WORD = 100_000, 40
 #: Texts encoded together.
-BLOCK = 500
+BLOCK = 300
 #: So few choices are made one by one.
 FEW = 6
 #: Added to the lowest score for a character that has no piece, as the library does.
@@ -66,7 +68,7 @@ def read_model(path: str) -> dict:
     values.append(min((score for _, score in pieces.values()), default=0.0) - UNKNOWN_PENALTY)
     return {"pieces": pieces, "halves": last_merges(pieces) if bpe else {}, "bytes": codes, "plain": plain, "bpe": bpe,
             "unknown": next(i for i, p in enumerate(model.pieces) if p.type == _UNKNOWN), "words": {},
-            "apart": (np.full(1 << 20, np.iinfo(np.int64).min), np.zeros(1 << 20, bool)),  # pairs of pieces; a new one takes an old one's place
+            "apart": None,
             "hashes": piece_hashes(pieces), "texts": texts, "scores": np.array(values)}
 
 
@@ -145,6 +147,8 @@ class Encoder:
     """
 
     def __init__(self, model: dict) -> None:
+        if model["apart"] is None:  # pairs of pieces; a new one takes an old one's place
+            model["apart"] = np.full(1 << 20, np.iinfo(np.int64).min), np.zeros(1 << 20, bool)
         self.pieces, self.apart, self.model = model["pieces"], model["apart"], model
         self.hashes, self.ids, self.marked, self.longest = model["hashes"]
         self.texts, self.scores = model["texts"], model["scores"]
@@ -290,21 +294,36 @@ def decode(ids: Iterable[int], model: dict) -> str:
     return b"".join(map(model["plain"].__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
-def codec(sc: SparkContext, path: str) -> tuple[Callable[[Column | str], Column], Callable[[Column | str], Column]]:
-    """Column functions that encode texts to ``array<int>`` and decode them.
+def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``pieces`` (the ids of its text) and ``restored`` (whether they decode to the text) instead of ``text``.
 
-    The file is read once, here.  Workers keep what they learn beside their copy of the model and
-    find it again in later tasks.
+    The model file is read once, here.  An empty text has no pieces; a null
+    text has null ones, and counts as restored.  Texts go through a worker in
+    small blocks, so its memory depends on the longest text and not on the
+    table; what it learns about words stays beside its copy of the model.
     """
-    model = sc.broadcast(read_model(path))
+    model = docs.sparkSession.sparkContext.broadcast(read_model(path))
+    columns = [c for c in docs.columns if c not in ("text", "pieces", "restored")]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, BLOCK) for at in range(0, len(batch), BLOCK)):
+                texts = part.column("text").to_pylist()
+                ids = encode(texts, model.value)
+                restored = [i is None or decode(i.tolist(), model.value) == t for i, t in zip(ids, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], pa.array(ids, pa.list_(pa.int32())), pa.array(restored)],
+                                                 names=[*columns, "pieces", "restored"])
+
+    schema = T.StructType([docs.schema[c] for c in columns]).add("pieces", "array<int>").add("restored", "boolean")
+    return docs.select(*columns, "text").mapInArrow(encoded, schema)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids for at in range(0, len(texts), BLOCK) for ids in encode(texts.iloc[at:at + BLOCK], model.value)],
-                         dtype=object)
+
+def decoder(sc: SparkContext, path: str) -> Callable[[Column | str], Column]:
+    """A column function that turns ids back into texts."""
+    model = sc.broadcast(read_model(path))
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
         return ids.map(lambda x: None if x is None else decode(x.tolist(), model.value))
 
-    return encoded, decoded
+    return decoded
