@@ -49,8 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Piece ids of every document."""
-    encoded, _ = sentence_pieces.codec(spark.sparkContext, default_model())
-    return docs.select("doc_id", "lang", "source", encoded("text").alias("pieces"))
+    return sentence_pieces.encode_texts(docs.select("doc_id", "lang", "source", "text"), default_model()).drop("restored")
 
 
 STAGES: list[tuple[str, Stage]] = [
