@@ -314,7 +314,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], pa.array(ids, pa.list_(pa.int32())), pa.array(restored)],
                                                  names=[*columns, "pieces", "restored"])
 
-    schema = T.StructType([docs.schema[c] for c in columns]).add("pieces", "array<int>").add("restored", "boolean")
+    schema = T.StructType([docs.schema[c] for c in columns]).add("pieces", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
     return docs.select(*columns, "text").mapInArrow(encoded, schema)
 
 
