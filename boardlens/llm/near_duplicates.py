@@ -230,10 +230,12 @@ def _other_links(texts: DataFrame, met: DataFrame, roots: DataFrame) -> DataFram
     found, known = [], [roots]
     for _ in range(ROUNDS if not groups.isEmpty() else 0):
         placed = _placed(groups, known)
-        leaders = (placed.groupBy("bucket").agg(F.min(F.struct("weight", "doc_id", "root")).alias("leader"),
+        # the text with the fewest rare shingles of its own is like most others
+        own = (F.lit(1) - F.col("rest") / F.col("weight")).alias("own")
+        leaders = (placed.groupBy("bucket").agg(F.min(F.struct(own, "weight", "doc_id", "root")).alias("leader"), F.min("weight").alias("lightest"),
                                                 F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2"))
         # what a text has left to share must do for the lightest text at least
-        placed = stored(placed.join(leaders, "bucket").where(_enough(F.col("rest"), F.col("weight") + F.col("leader.weight"))), "led")
+        placed = stored(placed.join(leaders, "bucket").where(_enough(F.col("rest"), F.col("weight") + F.col("lightest"))), "led")
         if placed.isEmpty():
             break
         new = _near(placed.where("root != leader.root").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), texts)
