@@ -209,6 +209,34 @@ def cycle_facts(events: DataFrame, settings: Settings = DEFAULT, process_s: int
     )
 
 
+def display_facts(lines: DataFrame) -> DataFrame:
+    """One row per cycle with its train status, first status display and last
+    platform display: the columns of :func:`cycle_facts` that no order among
+    events decides.
+
+    Each task sums up its own ``lines`` (repeats do no harm) before anything is
+    exchanged, so a cycle costs a few rows and not its whole history.  Only the
+    columns that a caller selects are computed.
+    """
+    t, H, p, status = F.col("updated_s"), F.col("scheduled_s"), F.col("platform"), F.col("status")
+    # IND outranks SUP
+    rank = F.max(F.when(status == "IND", 2).when(status == "SUP", 1))
+    shown = lines.groupBy(*CYCLE_KEY).agg(
+        rank.alias("_rank"),
+        F.min(F.when(~status.isin("", "ARR"), t)).alias("status_first_shown_s"),
+        F.max(F.when(p != "", F.struct(t, p))).alias("_last"),
+        F.max(F.when(p != "", t)).alias("_last_t"),
+    )
+    return shown.select(
+        *CYCLE_KEY,
+        F.when(F.col("_rank") == 2, "IND").when(F.col("_rank") == 1, "SUP").alias("train_status"),
+        "status_first_shown_s",
+        (H - F.col("status_first_shown_s")).alias("status_notice_s"),
+        F.col("_last.platform").alias("last_platform"),
+        F.when(F.col("_rank").isNull() | (F.col("_rank") != 1), F.col("_last_t")).alias("last_shown_s"),
+    )
+
+
 KPI_COLUMNS = [
     "station", "board", "train_no", "scheduled_s", "cycle_id", "endpoint", "train_type",
     "train_status", "first_shown_s", "lead_scheduled_s", "delay_s", "lead_actual_s",

@@ -112,6 +112,10 @@ def _per_cycle(spark, root, *cols) -> DataFrame:
     return _facts(spark, root).select(*_ID, *cols)
 
 
+def _displayed(spark, root, *cols) -> DataFrame:
+    return indicators.display_facts(_valid(spark, root)).select(*_ID, *cols)
+
+
 def cycle_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, whether a delay was showing at the scheduled time and the counted delay."""
     return _per_cycle(spark, root, "gate_open", "delay_s")
@@ -144,27 +148,27 @@ def delay_notice(spark: SparkSession, root: str) -> DataFrame:
 
 def train_status(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, IND if ever shown, else SUP if ever shown."""
-    return _per_cycle(spark, root, "train_status")
+    return _displayed(spark, root, "train_status")
 
 
 def status_first_shown(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, the first time a status other than empty or ARR was shown."""
-    return _per_cycle(spark, root, "status_first_shown_s")
+    return _displayed(spark, root, "status_first_shown_s")
 
 
 def status_notice(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, seconds between the first status display and the scheduled time."""
-    return _per_cycle(spark, root, F.col("status_notice_s").alias("notice_s"))
+    return _displayed(spark, root, F.col("status_notice_s").alias("notice_s"))
 
 
 def last_platform(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, the last non-empty platform shown."""
-    return _per_cycle(spark, root, "last_platform")
+    return _displayed(spark, root, "last_platform")
 
 
 def platform_last_shown(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle, the last time a platform was shown, unless cancelled."""
-    return _per_cycle(spark, root, "last_shown_s")
+    return _displayed(spark, root, "last_shown_s")
 
 
 def cycle_verdict(spark: SparkSession, root: str) -> DataFrame:
@@ -262,17 +266,17 @@ def local_timestamp(spark: SparkSession, root: str, settings: Settings = DEFAULT
 def calendar_parts(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Year, month name and weekday of the local scheduled time."""
     cal = report.calendar_columns(settings)
-    return _per_cycle(spark, root, *[v.alias(k) for k, v in cal.items()])
+    return _displayed(spark, root, *[v.alias(k) for k, v in cal.items()])
 
 
 def hour_slot(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Local hour slot of the scheduled time."""
-    return _per_cycle(spark, root, tf.hour_slot("scheduled_s", settings.zone).alias("slot"))
+    return _displayed(spark, root, tf.hour_slot("scheduled_s", settings.zone).alias("slot"))
 
 
 def extract_date(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The report's extraction date of every cycle."""
-    return _per_cycle(spark, root, report.extract_date(settings).alias("extract_date"))
+    return _displayed(spark, root, report.extract_date(settings).alias("extract_date"))
 
 
 def change_labels(spark: SparkSession, root: str) -> DataFrame:

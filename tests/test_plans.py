@@ -1,6 +1,8 @@
 """Plan shape: one exchange for the per-cycle plan, a broadcast station join,
 pushed-down scans and no Python evaluation."""
 
+import pytest
+
 from boardlens.plans import queries
 from datasets import data_dir
 
@@ -26,3 +28,11 @@ def test_scan_reads_only_needed_columns(spark):
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in p
     assert "endpoint" not in p.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("query", [
+    queries.train_status, queries.status_first_shown, queries.status_notice, queries.last_platform,
+    queries.platform_last_shown, queries.calendar_parts, queries.hour_slot, queries.extract_date])
+def test_lines_are_summed_up_before_the_exchange(spark, query):
+    above, below = plan(query(spark, data_dir("sf0.001"))).split("Exchange hashpartitioning")
+    assert "Aggregate" in above and "Aggregate" in below, (above, below)
