@@ -11,11 +11,13 @@ _BSD_CLAUSES = (f"{_BSD} 1. Redistributions of source code must retain the above
 
 
 def _gnu(name: str, version: str, tag: str, title: str) -> tuple[str, ...]:
+    dotted = version if "." in version else f"{version}.0"
     return (f"This work is licensed under the GNU {name}, version {version}.",
             f"This program is free software under the GNU {name} version {version} or later.",
             f"Licensed under the GNU {name} v{version}", f"Licensed under the {tag} {version}", f"Licensed under {tag}v{version}",
-            _GPL_HEADER.format(name, version), _GPL_ONLY.format(name, version),
-            f"GNU {name} Version {version}, {title}", f"SPDX-License-Identifier: {tag}-{version}")
+            f"{tag} version {version} license", f"{tag} version {version} licenses",
+            _GPL_HEADER.format(name, version), _GPL_ONLY.format(name, version), f"GNU {name} Version {version}, {title}",
+            f"License: {tag}-{dotted}", f"SPDX-License-Identifier: {tag}-{dotted}")
 
 
 def _creative(name: str, tag: str) -> tuple[str, ...]:
@@ -27,9 +29,9 @@ NOTICES = {
     "apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "This file is made available under the terms of the Apache License 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-                   "Licensed under the Apache License 2.0", "Licensed under Apache 2.0", "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0"),
+                   "Licensed under the Apache License 2.0", "Licensed under Apache 2.0", "License: Apache-2.0", "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0"),
     "mit": ("Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
-            "The MIT License (MIT)", "MIT License Copyright (c)", "Licensed under MIT", "SPDX-License-Identifier: MIT",
+            "The MIT License (MIT)", "MIT License Copyright (c)", "Licensed under MIT", "Licensed under the MIT", "License: MIT", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     "isc": ("Released under the ISC License.", "ISC License Copyright (c)", "SPDX-License-Identifier: ISC",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
