@@ -36,3 +36,12 @@ def test_scan_reads_only_needed_columns(spark):
 def test_lines_are_summed_up_before_the_exchange(spark, query):
     above, below = plan(query(spark, data_dir("sf0.001"))).split("Exchange hashpartitioning")
     assert "Aggregate" in above and "Aggregate" in below, (above, below)
+
+
+@pytest.mark.parametrize("query", [
+    queries.dedup_events, queries.platform_runs, queries.platform_changes, queries.cycle_refresh_stats, queries.cycle_timeline])
+def test_repeated_lines_go_in_one_sort(spark, query):
+    above = plan(query(spark, data_dir("sf0.001"))).split("Exchange hashpartitioning")[0]
+    whole_events = [step for step in above.split("\n") if " Sort [" in step and "pictogram" in step]
+    tables = [step for step in above.split("\n") if "Aggregate(keys=" in step and "pictogram" in step.split("functions=")[0]]
+    assert len(whole_events) == 1 and not tables, above
