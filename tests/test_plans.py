@@ -2,8 +2,11 @@
 pushed-down scans and no Python evaluation."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from boardlens.operators import cleaning, cycles
 from boardlens.plans import queries
+from boardlens.schemas import CYCLE_KEY
 from datasets import data_dir
 
 
@@ -45,3 +48,18 @@ def test_repeated_lines_go_in_one_sort(spark, query):
     whole_events = [step for step in above.split("\n") if " Sort [" in step and "pictogram" in step]
     tables = [step for step in above.split("\n") if "Aggregate(keys=" in step and "pictogram" in step.split("functions=")[0]]
     assert len(whole_events) == 1 and not tables, above
+
+
+def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    lines = queries.read_board_lines(spark, data_dir("sf0.01"))
+
+    def tasks(bytes_per_task):
+        monkeypatch.setattr(cycles, "BYTES_PER_TASK", bytes_per_task)
+        return cycles.by_cycle(lines).rdd.getNumPartitions()
+
+    few, many = tasks(20_000), tasks(10_000)
+    assert few > spark.sparkContext.defaultParallelism and many in (2 * few - 1, 2 * few)
+    events = cleaning.dedup_events(cleaning.validate_fields(lines))
+    assert plan(events).count("Exchange hashpartitioning") == 1
+    assert events.rdd.getNumPartitions() == pytest.approx(many, rel=0.3)
+    assert events.select(*CYCLE_KEY, F.spark_partition_id().alias("at")).distinct().groupBy(*CYCLE_KEY).count().where("count > 1").isEmpty()
