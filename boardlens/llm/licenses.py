@@ -2,8 +2,9 @@
 
 A logistic regression over word n-grams tells which licence families the
 paragraphs of a document may name.  It is trained on known notices, by
-themselves and set into ordinary text, and trusted from the probability that
-one in a thousand ordinary texts reaches.  Known notices of these families are
+themselves and set into ordinary text, and on every different paragraph of the
+documents without a licence.  It is trusted from the probability that one in a
+thousand of these reaches.  Known notices of these families are
 then laid along the words, across line breaks and comment marks: most of one
 must fit, and the words that tell its family from similar ones must be there.
 A paragraph that states a licence of no known family is reported as ``unknown``.
@@ -12,7 +13,9 @@ A paragraph that states a licence of no known family is reported as ``unknown``.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -22,14 +25,14 @@ from pyspark.sql import functions as F
 from boardlens.llm.licence_texts import NOTICES, TELLING
 from boardlens.llm.tables import stored
 
-#: Openings of documents that the classifier learns from, at most, and their length.
-BACKGROUND, OPENING = 4000, 500
 #: Share of a notice's word pairs that a passage must hold.
 CONFIRMED = 0.75
 #: Shorter stretches, as a share of a notice's word pairs, are taken for chance.
 STRETCH = 0.1
 #: Share of passages without a notice that may pass as one before the comparison.
 FALSE_ALARMS = 0.001
+#: The threshold is a multiple of one in so many.
+STEPS = 10_000
 #: Words after a passage in which the licence's version may follow.
 AFTER = 2
 #: No notice has more words.
@@ -45,6 +48,8 @@ SIGNS = rf"(?i)\b(?:{'|'.join(TELLING.values())})".replace(" ", "(?:[^a-z0-9]+)"
 GENERAL = (r"(?i)\b(?:licen[cs]ed|released|distributed|available|published) under "
            r"(?:(?:the|this|that|an?|terms|conditions|of|same|following|above) )*+(?!licen[cs])"
            r"(?:[a-z0-9]+(?:[.][0-9]+)* ){1,8}licen[cs]e").replace(" ", "[^a-z0-9.;!?]+")
+#: A word, and what lies between words.
+SPELLED, APART = "[.]?[a-z0-9]+(?:[.][a-z0-9]+)*", "[^a-z0-9.]+|[.]+(?![a-z0-9])"
 #: Between a line's end and a line of white space only.
 BREAK = r"(?<=\n)(?=[\x20\t\x0B\f\r]*+\n)"
 
@@ -52,7 +57,7 @@ BREAK = r"(?<=\n)(?=[\x20\t\x0B\f\r]*+\n)"
 def words_of(text: Column) -> Column:
     """The words of a text in lower case and one spelling; dots inside a word belong to it."""
     text = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.filter(F.split(text, "[^a-z0-9.]+|[.]+(?![a-z0-9])"), lambda w: w != "")
+    return F.filter(F.split(text, APART), lambda w: w != "")
 
 
 def line_ends(text: Column) -> Column:
@@ -65,6 +70,22 @@ def with_grams(rows: DataFrame) -> DataFrame:
     return rows.withColumn("grams", F.concat("words", pairs))
 
 
+def grams_among(vocabulary: list[str]) -> Callable[[Column], Column]:
+    """A function of texts: those of their words and pairs of neighbours that are in the vocabulary, each once and sorted."""
+    known, spelled = frozenset(vocabulary), re.compile(SPELLED)
+
+    @F.pandas_udf("array<string>")
+    def held(texts: pd.Series) -> pd.Series:
+        def of(text: str | None) -> list[str]:
+            words = spelled.findall((text or "").lower().replace("licence", "license"))
+            pairs = {f"{a} {b}" for a, b in zip(words, words[1:]) if a in known and b in known}
+            return sorted(known.intersection(words) | (known & pairs))
+
+        return texts.map(of)
+
+    return held
+
+
 def known_notices(spark: SparkSession) -> DataFrame:
     """``notice, label, family, words`` of each known notice."""
     rows = [(LABELS.index(f), f, n) for f, own in NOTICES.items() for n in own]
@@ -131,37 +152,59 @@ def against_none(label: Column) -> Column:
     return F.try_divide(chance, chance + F.get("chances", F.lit(0)))
 
 
-def ordinary_openings(docs: DataFrame) -> DataFrame:
-    """``number, grams`` of at most ``BACKGROUND`` different openings, drawn by a hash, that state no licence."""
-    opening = docs.select(F.substring("text", 1, OPENING).alias("text")).where("text IS NOT NULL")
-    n_drawn = 4 * BACKGROUND
-    share = min(1.0, n_drawn / max(opening.count(), 1))
-    drawn = (opening.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
-             .orderBy(F.xxhash64("text"), "text").limit(BACKGROUND).where(~F.col("text").rlike(SIGNS) & ~F.col("text").rlike(GENERAL)))
-    numbered = drawn.select(F.pmod(F.xxhash64("text"), F.lit(1 << 30)).alias("number"), words_of(F.col("text")).alias("words"))
-    return stored(with_grams(numbered).select("number", "grams"), "ordinary-openings")
+def learnt_notices(notices: DataFrame) -> list[tuple[int, list[str]]]:
+    """Label and different grams of each known notice."""
+    return [(r.label, r.grams) for r in with_grams(notices).select("label", F.array_distinct("grams").alias("grams")).collect()]
 
 
-def train(docs: DataFrame, notices: DataFrame) -> FamilyClassifier:
-    """Learns the families from the notices, by themselves and set into ordinary text.
+def sifted(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``row, doc_id, stated, text, number, grams``, from one search of every text.
 
-    A quarter of the ordinary texts is kept back to set the threshold.
+    A text that may state a licence (``stated``) is one row.  Each paragraph of
+    any other has a row without its text: a ``number`` that equal paragraphs
+    share and those of its grams that are in the vocabulary.
     """
-    own = [(r.label, r.grams) for r in with_grams(notices).select("label", F.array_distinct("grams").alias("grams")).collect()]
-    vocabulary = sorted({g for _, grams in own for g in grams})
-    ordinary = ordinary_openings(docs)
+    stated = F.col("text").rlike(SIGNS) | F.col("text").rlike(GENERAL)
+    searched = docs.where("text IS NOT NULL").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", stated.alias("stated"))
+    parts = F.when(F.col("stated"), F.array("text")).otherwise(F.split("text", BREAK))
+    rows = searched.select("row", "doc_id", "stated", F.explode_outer(parts).alias("part"))
+    text, ordinary = F.when(F.col("stated"), F.col("part")), F.when(~F.col("stated"), F.col("part"))
+    return rows.select("row", "doc_id", "stated", text.alias("text"), F.xxhash64(ordinary).alias("number"),
+                       grams_among(vocabulary)(ordinary).alias("grams"))
+
+
+def ordinary_paragraphs(sifted_rows: DataFrame) -> DataFrame:
+    """``number, grams`` of every different paragraph of the texts that state no licence."""
+    return stored(sifted_rows.where(~F.col("stated")).select("number", "grams").distinct(), "ordinary-paragraphs")
+
+
+def alarm_threshold(scored: DataFrame) -> float:
+    """The least step of probability that at most ``FALSE_ALARMS`` of all rows exceed; 0 without rows."""
+    counts = dict(scored.groupBy(F.ceil(F.col("noticed") * STEPS).alias("step")).count().collect())
+    allowed = FALSE_ALARMS * sum(counts.values())
+    for step in sorted(counts, reverse=True):
+        allowed -= counts[step]
+        if allowed < 0:
+            return step / STEPS
+    return 0.0
+
+
+def train(ordinary: DataFrame, own: list[tuple[int, list[str]]], vocabulary: list[str]) -> FamilyClassifier:
+    """Learns the families from the notices, by themselves and set into ordinary paragraphs.
+
+    A quarter of the ordinary paragraphs is kept back to set the threshold.
+    """
+    spark = ordinary.sparkSession
     learnt = ordinary.where("number % 4 != 0")
-    spark = docs.sparkSession
     one = F.broadcast(spark.createDataFrame([(i, *row) for i, row in enumerate(own)], "notice long, label int, own array<string>"))
-    mixed = learnt.join(one, F.col("number") % len(own) == F.col("notice"))
+    mixed = learnt.join(one, F.pmod("number", F.lit(len(own))) == F.col("notice"))
     rows = (spark.createDataFrame([*own, (0, [])], "label int, grams array<string>").union(learnt.select(F.lit(0), "grams"))
             .union(mixed.select("label", F.array_union("grams", "own"))))
     counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="counts", binary=True)
     model = LogisticRegression(featuresCol="counts", family="multinomial", elasticNetParam=1.0, regParam=1e-4, maxIter=50,
-                               probabilityCol="probabilities", rawPredictionCol="raw").fit(counts.transform(stored(rows, "licence-examples")))
+                               probabilityCol="probabilities", rawPredictionCol="raw").fit(counts.transform(rows))
     untried = FamilyClassifier(counts, model, 0.0).classify(ordinary.where("number % 4 = 0"))
-    threshold = untried.agg(F.percentile("noticed", F.lit(1 - FALSE_ALARMS))).first()[0]
-    return FamilyClassifier(counts, model, max(0.5, threshold or 0.0))
+    return FamilyClassifier(counts, model, max(0.5, alarm_threshold(untried)))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -176,11 +219,12 @@ def find_licences(docs: DataFrame) -> DataFrame:
     notices = known_notices(docs.sparkSession)
     spoken = F.flatten(F.transform("pieces", lambda piece, k: F.flatten(F.transform(F.split(piece, "\n"), lambda line, i: F.transform(
         words_of(line), lambda w: F.struct(F.struct(k.alias("paragraph"), i.alias("line")).alias("line"), w.alias("word")))))))
-    texts = stored(docs.where(F.col("text").rlike(SIGNS) | F.col("text").rlike(GENERAL))
-                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", BREAK).alias("pieces"))
-                   .withColumn("spoken", spoken), "licence-words")
+    own = learnt_notices(notices)
+    vocabulary = sorted({g for _, grams in own for g in grams})
+    rows = stored(sifted(docs, vocabulary), "sifted-texts")
+    texts = stored(rows.where("stated").select("row", "doc_id", F.split("text", BREAK).alias("pieces")).withColumn("spoken", spoken), "licence-words")
 
-    classifier = train(docs, notices)
+    classifier = train(ordinary_paragraphs(rows), own, vocabulary)
     before = Window.partitionBy("row").orderBy("paragraph").rowsBetween(Window.unboundedPreceding, -1)
     paragraphs = (texts.select("row", "doc_id", F.posexplode("pieces").alias("paragraph", "piece"))
                   .withColumn("start", F.coalesce(F.sum(line_ends(F.col("piece"))).over(before), F.lit(0)))

@@ -286,6 +286,29 @@ def test_short_double_and_unknown_licences(spark):
             [(3, "mit")], [(0, "mit")], [(0, "gpl-2.0"), (0, "mit")], [(4, "unknown")], [], [], []]
 
 
+def test_licences_are_learnt_from_every_ordinary_paragraph(spark):
+    """More texts than fit a small sample, of which one has its telling words far from the start."""
+    texts = [*(f"The work number {i}" for i in range(4500)), f"{'long ' * 400}free of charge\n\nTo any person", "v2... of..the 2.0.. v.2 (.5) Of The", "Licensed under MIT", None]
+    table = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    own = licenses.learnt_notices(licenses.known_notices(spark))
+    vocabulary = sorted({g for _, grams in own for g in grams})
+    learnt = licenses.ordinary_paragraphs(licenses.sifted(table, vocabulary))
+    assert learnt.count() == 4503
+    held = [r.grams for r in learnt.collect()]
+    assert ["charge", "free", "free of", "of", "of charge"] in held
+    assert ["any", "any person", "person", "to", "to any"] in held
+    plain = licenses.with_grams(table.select("text", licenses.words_of(F.col("text")).alias("words"))).where("text IS NOT NULL")
+    for r in plain.select(licenses.grams_among(vocabulary)(F.col("text")).alias("known"), "grams").tail(20):
+        assert r.known == sorted(set(r.grams) & set(vocabulary))
+
+
+def test_licence_threshold_counts_every_row(spark):
+    """Two in two thousand may exceed it."""
+    scored = spark.range(2000).selectExpr("CASE WHEN id < 2 THEN 0.99 WHEN id < 5 THEN 0.7 ELSE id / 4000 END AS noticed")
+    assert licenses.alarm_threshold(scored) == 0.7
+    assert licenses.alarm_threshold(scored.limit(0)) == 0
+
+
 def test_no_documents_no_licences(docs):
     assert licenses.find_licences(docs.limit(0)).isEmpty()
 
